@@ -16,4 +16,12 @@ Modules:
     streaming   Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs on executors (classifier calls, pandas UDFs) is shipped by
+# value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -74,10 +74,16 @@ def _norm(value):
 
     if value is None or value is pd.NaT:
         return None
+    if isinstance(value, bool):
+        return value
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer():
+            return int(value)
         return round(value, 9)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if hasattr(value, "to_pydatetime"):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
