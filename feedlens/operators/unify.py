@@ -81,9 +81,10 @@ def latest_flag_events(flags: DataFrame) -> DataFrame:
     )
 
 
-def conform_events(events: DataFrame, tables: Tables) -> DataFrame:
+def conform_events(events: DataFrame, tables: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
     """Join deduplicated, source-tagged events to messages, chats, activities
-    and users and project them to the unified feedback columns."""
+    and users and project them to the unified feedback columns (plus the
+    ``extra`` event columns, passed through)."""
     msg = tables.messages.select(
         F.col("id").alias("m_id"),
         F.col("chat_id").alias("m_chat_id"),
@@ -118,6 +119,7 @@ def conform_events(events: DataFrame, tables: Tables) -> DataFrame:
         F.col("m_chat_id").alias("chat_id"),
         F.col("m_id").alias("message_id"),
         F.col("feedback").alias("user_feedback_type"),
+        *extra,
     )
 
 
