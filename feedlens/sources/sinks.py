@@ -86,30 +86,37 @@ def write_csv(df: DataFrame, path: str) -> str | None:
     return replace_table(df, path, fmt="csv", options=CSV_OPTIONS)
 
 
+# Stands in for a quoted empty cell while reading, so that it stays apart
+# from an unquoted empty cell (null); it is turned back into "" afterwards.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a CSV written by ``write_csv`` (or any RFC 4180 file with a header).
 
-    Columns are read as text and, when ``schema`` is given, cast by *name*,
-    so reordered columns in the file still land in the right place.
+    An unquoted empty cell reads as null and a quoted empty cell as the
+    empty string. Columns are read as text and, when ``schema`` is given,
+    cast by *name*, so reordered columns in the file still land in place.
     """
+    from pyspark.sql import functions as F
+
     reader = spark.read.format("csv")
     for key, value in CSV_OPTIONS.items():
         if key not in ("quoteAll", "emptyValue"):
             reader = reader.option(key, value)
-    reader = reader.option("emptyValue", "")
-    df = reader.load(path)
+    df = reader.option("emptyValue", _EMPTY_MARK).load(path)
+    texts = {c: F.when(F.col(f"`{c}`") != _EMPTY_MARK, F.col(f"`{c}`")).otherwise(
+        F.when(F.col(f"`{c}`").isNotNull(), F.lit(""))) for c in df.columns}
     if schema is None:
-        return df
-    from pyspark.sql import functions as F
-
+        return df.select(*[texts[c].alias(c) for c in df.columns])
     cols = []
     for field in schema.fields:
-        if field.name in df.columns:
-            c = F.col(f"`{field.name}`")
+        if field.name in texts:
+            c = texts[field.name]
             if field.dataType.typeName() == "timestamp":
                 c = F.try_to_timestamp(c, F.lit(CSV_TIMESTAMP_FORMAT))
-            else:
-                c = c.cast(field.dataType)
+            elif field.dataType.typeName() != "string":
+                c = c.try_cast(field.dataType)
             cols.append(c.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
