@@ -22,7 +22,7 @@ holding an optionally signed integer, else null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,18 +61,32 @@ _STRICT_JSON = {
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def clean_main(reply: str | Column) -> Column:
-    text = strip_ws(reply)
+def _main_trimmed(text: Column) -> Column:
     return F.when(text.startswith(FENCE), strip_ws(F.regexp_replace(text, _FENCE_ENDS, ""))).otherwise(text)
 
 
+def _mini_trimmed(text: Column) -> Column:
+    return strip_ws(F.regexp_replace(text, _FENCE_ENDS, ""))
+
+
+def _full_trimmed(text: Column) -> Column:
+    return strip_ws(F.regexp_replace(strip_ws(F.regexp_replace(text, _FENCE_LINES, "")), _LEADING_JSON, ""))
+
+
+# Cleaning of an already trimmed reply, per style.
+_TRIMMED = {"main": _main_trimmed, "mini": _mini_trimmed, "full": _full_trimmed}
+
+
+def clean_main(reply: str | Column) -> Column:
+    return _main_trimmed(strip_ws(reply))
+
+
 def clean_mini(reply: str | Column) -> Column:
-    return strip_ws(F.regexp_replace(strip_ws(reply), _FENCE_ENDS, ""))
+    return _mini_trimmed(strip_ws(reply))
 
 
 def clean_full(reply: str | Column) -> Column:
-    text = strip_ws(F.regexp_replace(strip_ws(reply), _FENCE_LINES, ""))
-    return strip_ws(F.regexp_replace(text, _LEADING_JSON, ""))
+    return _full_trimmed(strip_ws(reply))
 
 
 CLEANERS = {"main": clean_main, "mini": clean_mini, "full": clean_full}
@@ -88,13 +102,18 @@ def parse_cleaned(text: str | Column) -> Column:
     text = col_(text)
     parsed = F.from_json(text, _LABEL_TEXT_SCHEMA, _STRICT_JSON)
     keys = F.json_object_keys(text)
+    count = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return _labels(_status(text, parsed, keys, count), parsed)
+
+
+def _status(text: Column, parsed: Column, keys: Column, count: Column) -> Column:
     # from_json reads the first value and ignores what follows, so the text
     # must also end the object and hold exactly one top-level value.
     one_object = F.coalesce(
         parsed[_CORRUPT].isNull()
         & keys.isNotNull()
         & text.endswith("}")
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1),
+        & (count == 1),
         F.lit(False),
     )
     has_keys = F.coalesce(
@@ -103,12 +122,15 @@ def parse_cleaned(text: str | Column) -> Column:
         & F.array_contains(keys, "aspect"),
         F.lit(False),
     )
-    status = (
+    return (
         F.when(text.isNull() | (text == ""), F.lit(STATUS_NO_RESPONSE))
         .when(~one_object, F.lit(STATUS_BAD_JSON))
         .when(~has_keys, F.lit(STATUS_MISSING_KEYS))
         .otherwise(F.lit(STATUS_OK))
     )
+
+
+def _labels(status: Column, parsed: Column) -> Column:
     ok = status == STATUS_OK
     raw_score = parsed["sentiment_score"]
     score = F.when(ok & raw_score.rlike(_INTEGER_TEXT), raw_score.try_cast("long"))
@@ -132,10 +154,36 @@ def label_in_domain(score: Column, sentiment_type: Column, aspect: Column, ok: C
 
 
 def parse_reply(reply: str | Column, style: str = "main") -> Column:
-    """Clean ``reply`` in the given style and parse it strictly (see module doc)."""
+    """Clean ``reply`` in the given style and parse it strictly (see module doc).
+
+    A single expression; prefer ``with_parsed_reply`` on DataFrames, which
+    evaluates the cleaning and the JSON parse once per row.
+    """
     return parse_cleaned(CLEANERS[style](reply))
 
 
+def with_parsed_reply(df: DataFrame, reply: str = "reply", style: str = "main", out: str = "p") -> DataFrame:
+    """Add struct column ``out`` (status, labels, in_domain) parsed from ``reply``.
+
+    The cleaned text, the parsed object and the key list are computed in
+    separate projections. Spark keeps projections apart when merging them
+    would repeat an expensive expression, so each regex and each JSON parse
+    runs once per row instead of once per reference.
+    """
+    trimmed, clean, parsed, keys, count, status = (
+        f"__{out}_{n}" for n in ("trimmed", "clean", "parsed", "keys", "count", "status")
+    )
+    staged = (
+        df.withColumn(trimmed, strip_ws(F.col(reply)))
+        .withColumn(clean, _TRIMMED[style](F.col(trimmed)))
+        .withColumn(parsed, F.from_json(F.col(clean), _LABEL_TEXT_SCHEMA, _STRICT_JSON))
+        .withColumn(keys, F.json_object_keys(F.col(clean)))
+        .withColumn(count, F.json_array_length(F.concat(F.lit("["), F.col(clean), F.lit("]"))))
+    )
+    staged = staged.withColumn(status, _status(F.col(clean), F.col(parsed), F.col(keys), F.col(count)))
+    return staged.withColumn(out, _labels(F.col(status), F.col(parsed))).drop(trimmed, clean, parsed, keys, count, status)
+
+
 def bad_label_fields(score: Column, sentiment_type: Column, aspect: Column) -> Column:
     """Names of the labels that are null or outside their domain, in label order."""
     return F.filter(

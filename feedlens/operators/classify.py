@@ -111,7 +111,13 @@ def classify(
     delay: float = 2.0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """One reply row per request: request_id, reply, attempts, error."""
+    """One reply row per request: request_id, reply, attempts, error.
+
+    Requests are spread round-robin over ``partitions`` tasks (by default the
+    cluster's parallelism): classifier calls are slow per row, so the task
+    count, not the data size, decides the throughput and the number of
+    concurrent calls.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = classifier()
@@ -130,6 +136,5 @@ def classify(
             )
 
     frame = requests.select("request_id", "request", "system_message", "user_comment")
-    if partitions:
-        frame = frame.repartition(partitions)
+    frame = frame.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
     return frame.mapInPandas(run, REPLY_SCHEMA)

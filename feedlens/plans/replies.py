@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.calendar import utc_date
-from feedlens.functions.replies import REJECT_STATUSES, STATUS_OK, bad_label_fields, parse_reply
+from feedlens.functions.replies import REJECT_STATUSES, STATUS_OK, bad_label_fields, with_parsed_reply
 from feedlens.functions.text import has_visible_text
 from feedlens.operators import unify
 from feedlens.operators.dedup import keep_latest
@@ -26,8 +26,7 @@ STATUS_COLUMNS = ["reply_id", "status", "sentiment_score", "sentiment_type", "as
 
 def judge_replies(replies: DataFrame, style: str = "main") -> DataFrame:
     """Add status, the three labels and in_domain, cleaning in ``style``."""
-    parsed = parse_reply("reply", style)
-    return replies.withColumn("_p", parsed).select(
+    return with_parsed_reply(replies, "reply", style, "_p").select(
         *replies.columns,
         F.col("_p.status").alias("status"),
         F.col("_p.sentiment_score").alias("sentiment_score"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.prompts import DEFAULT_MODEL
-from feedlens.functions.replies import STATUS_OK, parse_reply
+from feedlens.functions.replies import STATUS_OK, with_parsed_reply
 from feedlens.functions.text import has_visible_text, is_blank, is_nonempty, pair_id
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
@@ -82,16 +82,13 @@ def score_rows(
     if not dedupe:
         rows = _stage(rows.withColumn("_row_id", F.monotonically_increasing_id().cast("string")), f"{work_dir}/rows")
     requests = build_request_frame(rows, model, dedupe)
-    replies = _stage(classify(requests, classifier, attempts, delay, partitions), f"{work_dir}/replies")
-
-    parsed = parse_reply("reply", style)
-    judged = replies.select(
-        "request_id",
-        F.col("reply").alias("raw_reply"),
-        F.col("attempts"),
-        F.col("error"),
-        parsed.alias("p"),
+    # Raw replies and their verdicts are staged together: the classifier runs
+    # once per request and each reply is parsed once, however often it is joined.
+    replies = _stage(
+        with_parsed_reply(classify(requests, classifier, attempts, delay, partitions), "reply", style, "p"),
+        f"{work_dir}/replies",
     )
+    judged = replies.select("request_id", F.col("reply").alias("raw_reply"), "attempts", "error", "p")
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
     joined = rows.withColumn("request_id", rid).join(judged, "request_id", "inner")
     usable = F.col("p.status") == STATUS_OK
@@ -288,7 +285,7 @@ def resume_from_replies(
     the main cleaning and the key is not yet in the output (nulls equal),
     the unified row of that source is appended with its labels.
     """
-    latest = latest_replies(replies).select(*SOURCED_KEY, parse_reply("reply", "main").alias("p"))
+    latest = with_parsed_reply(latest_replies(replies), "reply", "main", "p").select(*SOURCED_KEY, "p")
     valid = latest.where(F.col("p.status") == STATUS_OK).select(
         *[F.col(k).alias("r_" + k) for k in SOURCED_KEY],
         F.col("p.sentiment_score").alias("sentiment_score"),
@@ -337,14 +334,8 @@ def classify_feedback_hosted(spark: SparkSession, tables_dir: str, classifier=No
     requests = build_request_frame(rows, DEFAULT_MODEL)
     replies = _stage(classify(requests, classifier or KeywordClassifier(), attempts, delay), f"{work}/replies")
     joined = rows.withColumn("request_id", pair_id("system_message", "user_comment")).join(replies, "request_id", "inner")
-    return joined.select(
-        *SOURCED_KEY,
-        "system_message",
-        "reply",
-        "attempts",
-        "error",
-        parse_reply("reply", "main").alias("p"),
-    ).select("*", "p.*").drop("p")
+    judged = with_parsed_reply(joined, "reply", "main", "p")
+    return judged.select(*SOURCED_KEY, "system_message", "reply", "attempts", "error", "p.*")
 
 
 def load_feedback_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

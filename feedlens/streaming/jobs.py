@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.calendar import utc_date
-from feedlens.functions.replies import STATUS_OK, parse_reply
+from feedlens.functions.replies import STATUS_OK, with_parsed_reply
 from feedlens.functions.text import is_nonempty
 from feedlens.operators import unify
 from feedlens.operators.dedup import keep_latest
@@ -156,7 +156,7 @@ def stream_unified_feedback(spark: SparkSession, tables_dir: str, work_dir: str
 
 def stream_replies(replies: DataFrame, labels_path: str, rejects_path: str, checkpoint: str) -> None:
     """Judge staged replies as they land; usable labels and rejects go to separate tables."""
-    judged = replies.withColumn("_p", parse_reply("reply", "main")).select("*", "_p.*").drop("_p")
+    judged = with_parsed_reply(replies, "reply", "main", "_p").select("*", "_p.*").drop("_p")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
