@@ -37,8 +37,12 @@ def is_whitespace_only(c: str | Column) -> Column:
 
 
 def is_nonempty(c: str | Column) -> Column:
-    """True when the text is neither null nor the empty string."""
-    return F.coalesce(col_(c) != "", F.lit(False))
+    """True when the text is neither null nor the empty string (never null).
+
+    Written as two plain comparisons so that, used as a filter, both reach
+    the Parquet scan as pushed filters.
+    """
+    return col_(c).isNotNull() & (col_(c) != "")
 
 
 def text_or_empty(c: str | Column) -> Column:
