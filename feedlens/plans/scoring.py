@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.prompts import DEFAULT_MODEL
 from feedlens.functions.replies import STATUS_OK, with_parsed_reply
-from feedlens.functions.text import has_visible_text, is_blank, is_nonempty, pair_id
+from feedlens.functions.text import pair_id
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
 from feedlens.operators.dedup import compact_output, keep_latest
+from feedlens.operators.filters import drop_blank_messages, is_empty_batch, project_scored, require_both_texts, split_failures
 from feedlens.operators.incremental import absent, key_match, unscored
-from feedlens.plans.replies import REPLY_COLUMNS, latest_replies
+from feedlens.plans.replies import latest_replies
 from feedlens.schemas import CARRIED_COLUMNS, FEEDBACK_KEY, OUTPUT_COLUMNS, OUTPUT_SCHEMA, SCORED_COLUMNS_NO_TIME, SOURCED_KEY
 from feedlens.session import scratch_path
 from feedlens.sources import sinks
@@ -91,17 +92,15 @@ def score_rows(
     judged = replies.select("request_id", F.col("reply").alias("raw_reply"), "attempts", "error", "p")
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
     joined = rows.withColumn("request_id", rid).join(judged, "request_id", "inner")
-    usable = F.col("p.status") == STATUS_OK
-    if strict:
-        usable = usable & F.col("p.in_domain")
-    labels = [F.col("p.sentiment_score").alias("sentiment_score"), F.col("p.sentiment_type").alias("sentiment_type"), F.col("p.aspect").alias("aspect")]
-    time_col = [F.lit(utc_run_time(run_time)).alias("llm_timestamp")] if with_time else []
+    usable, failed = split_failures(joined, strict=strict)
     scored = _stage(
-        joined.where(usable).select(*CARRIED_COLUMNS, *labels, *time_col, *keep),
+        project_scored(usable, [*CARRIED_COLUMNS, *keep], "p", utc_run_time(run_time) if with_time else None).select(
+            *CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", *(["llm_timestamp"] if with_time else []), *keep
+        ),
         f"{work_dir}/scored",
     )
     rejected = _stage(
-        joined.where(~usable).select(
+        failed.select(
             *CARRIED_COLUMNS,
             F.col("p.status").alias("status"),
             F.col("p.in_domain").alias("in_domain"),
@@ -137,7 +136,7 @@ def score_incremental(
     """
     spark = unified.sparkSession
     selected = _stage(unscored(unified, existing_output, null_safe=null_safe), f"{work_dir}/selected")
-    if selected.isEmpty():
+    if is_empty_batch(selected):
         empty = spark.createDataFrame([], OUTPUT_SCHEMA)
         summary = spark.createDataFrame([(0, 0, 0, 0)], "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long")
         return ScoringResult(empty, empty, empty, summary)
@@ -209,7 +208,7 @@ def score_file(
     export = load_feedback_export(read_export(spark, export_path, fmt), keep_position=True)
     rows = _stage(export, f"{work_dir}/selected")
     summary_schema = "rows_read long, rows_scored long"
-    if rows.isEmpty():
+    if is_empty_batch(rows):
         return existing_output, spark.createDataFrame([(0, 0)], summary_schema)
     result = score_rows(rows, work_dir, classifier, run_time, keep=[POSITION_FILE, POSITION_ROW], **options)
     scored = result.scored.count()
@@ -236,7 +235,7 @@ def score_all(
     leniently, and overwrite a CSV of eleven columns (no scoring time).
     The previous file stays when nothing scores."""
     export = load_feedback_export(read_export(spark, export_path, fmt))
-    rows = _stage(export.where(~is_blank("system_message")), f"{work_dir}/selected")
+    rows = _stage(drop_blank_messages(export), f"{work_dir}/selected")
     result = score_rows(rows, work_dir, classifier, style="full", with_time=False, **options)
     if not result.scored.isEmpty():
         sinks.write_csv(result.scored.select(*SCORED_COLUMNS_NO_TIME), csv_path)
@@ -258,7 +257,7 @@ def score_preview(
     to ``csv_path``\\_replies."""
     head = first_rows(read_export(spark, export_path, fmt), n)
     typed = load_feedback_export(head.drop("row_position"), keep_position=True)
-    rows = _stage(typed.where(is_nonempty("system_message") & is_nonempty("user_comment")), f"{work_dir}/selected")
+    rows = _stage(require_both_texts(typed), f"{work_dir}/selected")
     result = score_rows(rows, work_dir, classifier, style="mini", with_time=False, keep=[POSITION_FILE, POSITION_ROW], **options)
     scored = result.scored.select(*SCORED_COLUMNS_NO_TIME)
     if not scored.isEmpty():

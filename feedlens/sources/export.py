@@ -106,6 +106,12 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return with_stored_position(df)
 
 
+def read_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a flat feedback CSV (header, quoted commas, doubled quotes,
+    multi-line cells) into typed columns, checking the required columns."""
+    return load_feedback_export(read_export(spark, path, "csv"))
+
+
 def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by stored position (files in name order, then rows),
     with a 0-based ``row_position``. Nothing is filtered or parsed first."""

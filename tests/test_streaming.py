@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import unify
 from feedlens.plans import activity, model, replies
 from feedlens.schemas import FEEDBACK_KEY, OUTPUT_COLUMNS, REPLIES_SCHEMA, OUTPUT_SCHEMA, SOURCED_KEY
 from feedlens.sources.tables import Tables, read_stream_table
