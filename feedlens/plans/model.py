@@ -86,11 +86,14 @@ WHERE NOT EXISTS (SELECT 1 FROM feedback_sentiment_output o
                   WHERE o.user_id IS NOT DISTINCT FROM s.user_id AND o.message_id IS NOT DISTINCT FROM s.message_id
                     AND o.user_comment IS NOT DISTINCT FROM s.user_comment)"""
 )
-# A character that is not white space (Unicode White_Space or U+001C..U+001F).
-SQL_VISIBLE_CHAR = (
-    "[^\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
-    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}]"
+# White space (Unicode White_Space or U+001C..U+001F) as an RE2 class, and
+# its complement, a character that is not white space.
+_SQL_WS_CHARS = (
+    "\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}"
 )
+SQL_WS_CLASS = "[" + _SQL_WS_CHARS + "]"
+SQL_VISIBLE_CHAR = "[^" + _SQL_WS_CHARS + "]"
 SCORABLE_FEEDBACK_SQL = with_unified(
     f"""SELECT * FROM unified_feedback
 WHERE system_message IS NOT NULL AND regexp_matches(system_message, '{SQL_VISIBLE_CHAR}')

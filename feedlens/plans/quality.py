@@ -145,6 +145,32 @@ GROUP BY normalized_comment HAVING count(DISTINCT user_comment) > 1"""
 )
 
 
+def _export_model_diff_sql() -> str:
+    from feedlens.plans.model import SQL_WS_CLASS
+    from feedlens.sources.export import load_export_cte
+
+    same = " AND ".join(
+        f"e.{c} IS NOT DISTINCT FROM m.{c}"
+        for c in ['"timestamp"', "system_message", "activity_name", "user_type_name", "chat_id", "user_feedback_type"]
+    )
+    key = " AND ".join(f"e.{k} IS NOT DISTINCT FROM m.{k}" for k in SOURCED_KEY)
+    return with_unified(
+        f"""SELECT e.source_type, e.user_id, e.message_id, e.user_comment,
+       CASE WHEN bool_or(m.message_id IS NOT NULL) THEN 'both' ELSE 'export_only' END AS side,
+       count(*) AS export_rows,
+       CASE WHEN bool_or(m.message_id IS NOT NULL) THEN bool_and({same}) END AS same_values
+FROM exported e LEFT JOIN unified_feedback m ON {key}
+GROUP BY e.source_type, e.user_id, e.message_id, e.user_comment
+UNION ALL
+SELECT m.source_type, m.user_id, m.message_id, m.user_comment, 'model_only', 0, NULL
+FROM unified_feedback m WHERE NOT EXISTS (SELECT 1 FROM exported e WHERE {key})""",
+        load_export_cte(SQL_WS_CLASS) + ",\nexported AS (SELECT * FROM typed_export WHERE parse_ok)",
+    )
+
+
+EXPORT_MODEL_DIFF_SQL = _export_model_diff_sql()
+
+
 def _visible_sql() -> str:
     from feedlens.plans.model import SQL_VISIBLE_CHAR
 

@@ -20,6 +20,28 @@ from feedlens.operators.incremental import key_match
 from feedlens.schemas import FEEDBACK_KEY, SOURCED_KEY
 from feedlens.sources.tables import Tables
 
+LATEST_REPLY_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_type, user_id, message_id, user_comment
+                               ORDER BY replied_at DESC NULLS LAST, reply_id DESC) AS rn,
+         count(*) OVER (PARTITION BY source_type, user_id, message_id, user_comment) AS calls
+  FROM label_replies) AS ranked
+WHERE rn = 1"""
+
+
+def _retry_outcomes_sql() -> str:
+    from feedlens.plans.model import SQL_VISIBLE_CHAR
+
+    return f"""
+SELECT model, attempts, count(*) AS calls, count(*) FILTER (WHERE reply IS NULL) AS failed,
+       count(*) FILTER (WHERE error IS NOT NULL) AS with_error,
+       count(*) FILTER (WHERE reply IS NOT NULL AND NOT regexp_matches(reply, '{SQL_VISIBLE_CHAR}')) AS empty,
+       count(*) FILTER (WHERE reply IS NULL) / count(*) AS failed_share
+FROM label_replies GROUP BY model, attempts"""
+
+
+RETRY_OUTCOMES_SQL = _retry_outcomes_sql()
+
 REPLY_COLUMNS = ["reply_id", "user_id", "message_id", "user_comment", "source_type", "model", "attempts", "error", "reply", "replied_at"]
 STATUS_COLUMNS = ["reply_id", "status", "sentiment_score", "sentiment_type", "aspect", "in_domain"]
 

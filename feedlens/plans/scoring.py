@@ -32,6 +32,22 @@ from feedlens.sources import sinks
 from feedlens.sources.export import POSITION_FILE, POSITION_ROW, first_rows, load_feedback_export, read_export, with_stored_position
 from feedlens.sources.tables import Tables, table_path
 
+from feedlens.functions.keywords import sql_case
+from feedlens.plans.model import SQL_VISIBLE_CHAR, SQL_WS_CLASS
+from feedlens.sources.export import load_export_cte
+
+LOAD_FEEDBACK_EXPORT_SQL = "WITH " + load_export_cte(SQL_WS_CLASS) + "\nSELECT * FROM typed_export"
+
+_score, _type, _aspect = sql_case("user_comment")
+# Whole-file scoring with the offline classifier, whose bare-JSON replies always parse.
+SCORE_ALL_FEEDBACK_FILE_SQL = "WITH " + load_export_cte(SQL_WS_CLASS) + f"""
+SELECT user_id, chat_id, message_id, "timestamp", user_comment, system_message, source_type, user_feedback_type,
+       CAST({_score} AS BIGINT) AS sentiment_score, {_type} AS sentiment_type, {_aspect} AS aspect
+FROM typed_export
+WHERE system_message IS NOT NULL AND regexp_matches(system_message, '{SQL_VISIBLE_CHAR}')"""
+
+EXPORT_SCORED_FEEDBACK_CSV_SQL = "SELECT * FROM feedback_sentiment_output"
+
 
 def utc_run_time(at: dt.datetime | None = None) -> dt.datetime:
     """The run's scoring time, one value for every row of the run (UTC)."""

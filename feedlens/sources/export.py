@@ -23,6 +23,29 @@ _INTEGER = r"^[+-]?[0-9]+$"
 POSITION_FILE, POSITION_ROW = "_src_file", "_src_row"
 
 
+def _sql_id(name: str, ws: str) -> str:
+    trimmed = f"regexp_replace(NULLIF({name}, ''), '^{ws}+|{ws}+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({trimmed}, '^[+-]?[0-9]+$') THEN TRY_CAST({trimmed} AS BIGINT) END"
+
+
+def load_export_cte(ws_class: str) -> str:
+    """SQL common table expression ``typed_export`` stating the typing rules
+    over a ``feedback_export`` table of text columns."""
+    iso = _ISO_TIME.replace("\\", "\\")
+    ts = f"CASE WHEN regexp_matches(NULLIF(\"timestamp\", ''), '{iso}') THEN TRY_CAST(regexp_replace(\"timestamp\", '{iso}', '\\1T\\2Z') AS TIMESTAMPTZ) END"
+    ids = {n: _sql_id(n, ws_class) for n in ID_COLUMNS}
+    ok = " AND ".join(
+        [f"(NULLIF(\"timestamp\", '') IS NULL OR ({ts}) IS NOT NULL)"] + [f"(NULLIF({n}, '') IS NULL OR ({ids[n]}) IS NOT NULL)" for n in ID_COLUMNS]
+    )
+    texts = ", ".join(f"NULLIF({n}, '') AS {n}" for n in TEXT_COLUMNS if n not in ("user_feedback_type",))
+    return f"""typed_export AS (
+  SELECT {ts} AS "timestamp", {texts},
+         {ids['user_id']} AS user_id, {ids['chat_id']} AS chat_id, {ids['message_id']} AS message_id,
+         NULLIF(user_feedback_type, '') AS user_feedback_type, {ok} AS parse_ok
+  FROM feedback_export
+)"""
+
+
 def require_columns(df: DataFrame, names: list[str] = REQUIRED_EXPORT_COLUMNS) -> None:
     """Raise one ValueError naming every required column that ``df`` lacks; extras pass."""
     missing = [n for n in names if n not in df.columns]

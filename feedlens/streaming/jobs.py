@@ -181,6 +181,16 @@ def stream_reply_status(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 # ------------------------------------------------------------ negative alerts
 
+STREAM_NEGATIVE_ALERTS_SQL = """
+SELECT user_id, message_id, user_comment, source_type, chat_id, aspect, system_message, llm_timestamp AS first_alert, alerts
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, message_id, user_comment
+                               ORDER BY llm_timestamp ASC NULLS LAST, source_type DESC NULLS LAST, chat_id DESC NULLS LAST,
+                                        aspect DESC NULLS LAST, system_message DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY user_id, message_id, user_comment) AS alerts
+  FROM feedback_sentiment_output WHERE sentiment_score = -2) AS ranked
+WHERE rn = 1"""
+
 ALERT_COLUMNS = ["user_id", "message_id", "user_comment", "source_type", "chat_id", "aspect", "system_message", "first_alert", "alerts"]
 
 

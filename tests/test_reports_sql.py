@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from feedlens.plans import activity, quality, reports, scoring
+from feedlens.plans import activity, quality, replies, reports, scoring
+from feedlens.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -38,6 +39,13 @@ CASES = [
     (activity.most_common_comments, activity.MOST_COMMON_COMMENTS_SQL),
     (activity.feedback_volume_daily, activity.FEEDBACK_VOLUME_DAILY_SQL),
     (activity.scoring_cost_estimate, activity.SCORING_COST_ESTIMATE_SQL),
+    (replies.latest_reply_per_key, replies.LATEST_REPLY_PER_KEY_SQL),
+    (replies.retry_outcomes, replies.RETRY_OUTCOMES_SQL),
+    (scoring.load_feedback_export_job, scoring.LOAD_FEEDBACK_EXPORT_SQL),
+    (scoring.score_all_feedback_file, scoring.SCORE_ALL_FEEDBACK_FILE_SQL),
+    (scoring.export_scored_feedback_csv, scoring.EXPORT_SCORED_FEEDBACK_CSV_SQL),
+    (quality.export_model_diff, quality.EXPORT_MODEL_DIFF_SQL),
+    (streams.stream_negative_alerts, streams.STREAM_NEGATIVE_ALERTS_SQL),
 ]
 
 
