@@ -270,6 +270,32 @@ def scoring_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+UNSCORED_BACKLOG_BY_WEEK_SQL = with_unified(
+    """SELECT date_trunc('week', "timestamp") AS week, source_type, count(*) AS "rows",
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_rows
+FROM unified_feedback s
+WHERE NOT EXISTS (SELECT 1 FROM feedback_sentiment_output o
+                  WHERE o.user_id IS NOT DISTINCT FROM s.user_id AND o.message_id IS NOT DISTINCT FROM s.message_id
+                    AND o.user_comment IS NOT DISTINCT FROM s.user_comment)
+GROUP BY 1, 2"""
+)
+
+
+def unscored_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified rows not yet scored (nulls equal), per week of the rated message and source.
+
+    Old weeks in this list are feedback that the weekly job keeps missing,
+    for example because every classifier attempt for it failed.
+    """
+    from feedlens.functions.calendar import utc_week_start
+
+    t = Tables(spark, tables_dir)
+    rows = unscored(unify.unified_feedback(t), t.output, null_safe=True)
+    return rows.groupBy(utc_week_start(F.col("timestamp")).alias("week"), "source_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("user_id").isNull()).alias("null_user_rows")
+    )
+
+
 # Small marker lists for telling apart the languages the chatbot serves.
 # Common function words and greetings per language:
 LANGUAGE_MARKERS = {

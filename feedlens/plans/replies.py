@@ -110,6 +110,26 @@ def labels_out_of_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reply_cleaning_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies whose status differs between the three cleaning styles.
+
+    Shows what switching the production job to the preview or whole-file
+    cleaning would rescue (or break), reply by reply.
+    """
+    r = Tables(spark, tables_dir).replies
+    judged = with_parsed_reply(with_parsed_reply(with_parsed_reply(r, "reply", "main", "m"), "reply", "mini", "n"), "reply", "full", "f")
+    return judged.where(
+        (F.col("m.status") != F.col("n.status")) | (F.col("m.status") != F.col("f.status"))
+    ).select(
+        "reply_id",
+        "model",
+        "reply",
+        F.col("m.status").alias("main_status"),
+        F.col("n.status").alias("mini_status"),
+        F.col("f.status").alias("full_status"),
+    )
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The newest reply per (source_type, user_id, message_id, user_comment),
     ties to the larger reply_id, with ``calls`` = replies for the key."""

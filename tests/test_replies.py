@@ -180,3 +180,14 @@ def test_processing_state(spark, tables_dir):
     backlog = jobs.rescore_backlog(spark, tables_dir)
     assert backlog.count() == state.where("state = 'rejected'").count()
     assert backlog.where("last_status = 'ok'").count() == 0
+
+
+def test_cleaning_differences(spark, tables_dir):
+    raw = {r["reply_id"]: r["reply"] for r in Tables(spark, tables_dir).replies.select("reply_id", "reply").collect()}
+    want = {
+        rid: (judge_py(t, "main")[0], judge_py(t, "mini")[0], judge_py(t, "full")[0])
+        for rid, t in raw.items()
+        if len({judge_py(t, s)[0] for s in ("main", "mini", "full")}) > 1
+    }
+    got = {r["reply_id"]: (r["main_status"], r["mini_status"], r["full_status"]) for r in jobs.reply_cleaning_differences(spark, tables_dir).collect()}
+    assert got == want

@@ -46,6 +46,7 @@ CASES = [
     (scoring.export_scored_feedback_csv, scoring.EXPORT_SCORED_FEEDBACK_CSV_SQL),
     (quality.export_model_diff, quality.EXPORT_MODEL_DIFF_SQL),
     (streams.stream_negative_alerts, streams.STREAM_NEGATIVE_ALERTS_SQL),
+    (activity.unscored_backlog_by_week, activity.UNSCORED_BACKLOG_BY_WEEK_SQL),
 ]
 
 
