@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions import keywords
 from feedlens.operators import unify
 from feedlens.plans.model import with_keyword_labels
 from feedlens.schemas import CARRIED_COLUMNS, OUTPUT_COLUMNS
@@ -38,6 +39,65 @@ WEEK_MICROS = 7 * DAY_MICROS
 MONDAY_13H_OFFSET = 4 * DAY_MICROS + 13 * 3_600_000_000
 
 
+def _replay_sql() -> str:
+    score, stype, aspect = keywords.sql_case("w.user_comment")
+    return f"""
+WITH event_times AS (
+  SELECT created_at FROM fact_chat_msg_feedback WHERE created_at IS NOT NULL
+  UNION ALL SELECT created_at FROM fact_chat_manualflag WHERE created_at IS NOT NULL
+),
+sched AS (
+  SELECT r0, (hi - r0) // {WEEK_MICROS} + 1 AS last_j FROM (
+    SELECT (epoch_us(min(created_at)) - {MONDAY_13H_OFFSET}) // {WEEK_MICROS} * {WEEK_MICROS} + {MONDAY_13H_OFFSET} AS r0,
+           epoch_us(max(created_at)) AS hi
+    FROM event_times) AS b
+),
+ev AS (
+  SELECT 'message_feedback' AS source_type, f.chat_message_id, f.comment, f.created_at, f.feedback,
+         (epoch_us(f.created_at) - s.r0) // {WEEK_MICROS} + 1 AS j
+  FROM fact_chat_msg_feedback f, sched s
+  WHERE f.comment IS NOT NULL AND f.comment <> '' AND f.feedback IS NOT NULL AND f.created_at IS NOT NULL
+  UNION ALL
+  SELECT 'user_flag', g.chat_message_id, g.comment, g.created_at, 'flag', (epoch_us(g.created_at) - s.r0) // {WEEK_MICROS} + 1
+  FROM fact_chat_manualflag g, sched s
+  WHERE g.comment IS NOT NULL AND g.comment <> '' AND g.created_at IS NOT NULL
+),
+conf AS (
+  SELECT e.*, m.created_at AS msg_time, m.text_content, m.chat_id,
+         CASE WHEN e.source_type = 'message_feedback' THEN u.user_id ELSE c.user_id END AS user_id
+  FROM ev e JOIN fact_chat_msg m ON m.id = e.chat_message_id JOIN fact_chat c ON c.id = m.chat_id
+  LEFT JOIN dim_users u ON u.user_id = c.user_id
+),
+firsts AS (
+  SELECT source_type, chat_message_id, comment, user_id, min(j) AS first_j FROM conf
+  GROUP BY source_type, chat_message_id, comment, user_id
+),
+key_first AS (
+  SELECT user_id, chat_message_id, comment, min(first_j) AS key_j FROM firsts WHERE user_id IS NOT NULL
+  GROUP BY user_id, chat_message_id, comment
+),
+appends AS (
+  SELECT f.source_type, f.chat_message_id, f.comment, f.first_j AS run
+  FROM firsts f JOIN key_first k ON k.user_id = f.user_id AND k.chat_message_id = f.chat_message_id
+    AND k.comment = f.comment AND k.key_j = f.first_j
+  UNION ALL
+  SELECT f.source_type, f.chat_message_id, f.comment, unnest(range(f.first_j, s.last_j + 1)) AS run
+  FROM firsts f, sched s WHERE f.user_id IS NULL
+),
+w AS (
+  SELECT a.run, c.source_type, c.chat_message_id, c.comment AS user_comment, any_value(c.user_id) AS user_id,
+         any_value(c.chat_id) AS chat_id, any_value(c.msg_time) AS msg_time, any_value(c.text_content) AS system_message,
+         arg_max(c.feedback, (c.created_at, c.feedback)) AS user_feedback_type
+  FROM appends a JOIN conf c ON c.source_type = a.source_type AND c.chat_message_id = a.chat_message_id
+    AND c.comment = a.comment AND c.j <= a.run
+  GROUP BY a.run, c.source_type, c.chat_message_id, c.comment
+)
+SELECT w.user_id, w.chat_id, w.chat_message_id AS message_id, w.msg_time AS "timestamp", w.user_comment, w.system_message,
+       w.source_type, w.user_feedback_type, CAST({score} AS BIGINT) AS sentiment_score, {stype} AS sentiment_type,
+       {aspect} AS aspect, make_timestamptz(s.r0 + w.run * {WEEK_MICROS}) AS llm_timestamp
+FROM w, sched s"""
+
+
 def run_schedule(ratings: DataFrame, flags: DataFrame, offset: int = MONDAY_13H_OFFSET, period: int = WEEK_MICROS) -> tuple[int, int]:
     """(first run time in epoch microseconds, index of the last run).
 
@@ -132,3 +192,6 @@ def replay_weekly_scoring(spark: SparkSession, tables_dir: str, output_path: str
 
         output_path = scratch_path(spark, "replay-weekly") + "/output"
     return replay_into(Tables(spark, tables_dir), output_path)
+
+
+REPLAY_WEEKLY_SCORING_SQL = _replay_sql()

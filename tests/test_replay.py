@@ -67,3 +67,11 @@ def test_replay_resumes(spark, small_dir, tmp_path):
     rows.where("run <= 5").select(*replay.OUTPUT_COLUMNS).write.parquet(path)
     assert replay.replay_into(t, path).count() == full
     assert replay.replay_into(t, path).count() == full
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_matches_sql(spark, data_root, folder):
+    from tests.conftest import duck
+
+    tables_dir = os.path.join(data_root, folder)
+    assert_same_rows(replay.replay_weekly_scoring(spark, tables_dir), duck(tables_dir, replay.REPLAY_WEEKLY_SCORING_SQL))
