@@ -105,12 +105,38 @@ KEYWORD_LABELS_SQL = with_unified(
        CAST({_score_case} AS BIGINT) AS sentiment_score, {_type_case} AS sentiment_type, {_aspect_case} AS aspect
 FROM unified_feedback"""
 )
+# The request id is SHA-256 of the first text's length, the first text and the
+# second text, joined with NUL characters (see ``pair_id``).
 DISTINCT_CLASSIFIER_REQUESTS_SQL = with_unified(
-    """SELECT coalesce(system_message, '') AS system_message, coalesce(user_comment, '') AS user_comment,
-       count(*) AS "rows"
-FROM unified_feedback GROUP BY 1, 2"""
+    """SELECT sha256(concat_ws(chr(0), CAST(length(system_message) AS VARCHAR), system_message, user_comment)) AS request_id,
+       system_message, user_comment, "rows"
+FROM (SELECT coalesce(system_message, '') AS system_message, coalesce(user_comment, '') AS user_comment, count(*) AS "rows"
+      FROM unified_feedback GROUP BY 1, 2) AS pairs"""
 )
 
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _classifier_requests_sql() -> str:
+    from feedlens.functions.prompts import PROMPT_TEMPLATE
+
+    head, rest = PROMPT_TEMPLATE.split("%1$s")
+    middle, tail = rest.split("%2$s")
+    prompt = f"{_sql_text(head)} || coalesce(system_message, '') || {_sql_text(middle)} || coalesce(user_comment, '') || {_sql_text(tail)}"
+    return with_unified(
+        f"""SELECT source_type, user_id, message_id, user_comment, coalesce(system_message, '') AS system_message,
+       {_sql_text(DEFAULT_MODEL)} AS model, CAST({MAX_TOKENS} AS INTEGER) AS max_tokens,
+       CAST({TEMPERATURE} AS DOUBLE) AS temperature, {_sql_text(SYSTEM_INSTRUCTION)} AS system_instruction,
+       {prompt} AS prompt
+FROM unified_feedback"""
+    )
+
+
+CLASSIFIER_REQUESTS_SQL = _classifier_requests_sql()
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -17,6 +17,7 @@ CASES = [
     (model.unscored_feedback_null_safe, model.UNSCORED_FEEDBACK_NULL_SAFE_SQL),
     (model.scorable_feedback, model.SCORABLE_FEEDBACK_SQL),
     (model.keyword_labels, model.KEYWORD_LABELS_SQL),
+    (model.classifier_requests, model.CLASSIFIER_REQUESTS_SQL),
 ]
 
 
@@ -27,7 +28,7 @@ def test_matches_sql(spark, tables_dir, job, sql):
 
 def test_distinct_requests(spark, tables_dir):
     df = model.distinct_classifier_requests(spark, tables_dir)
-    assert_same_rows(df, duck(tables_dir, model.DISTINCT_CLASSIFIER_REQUESTS_SQL), ["system_message", "user_comment", "rows"])
+    assert_same_rows(df, duck(tables_dir, model.DISTINCT_CLASSIFIER_REQUESTS_SQL))
     ids = df.select("request_id").distinct().count()
     assert ids == df.count()
 
