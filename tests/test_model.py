@@ -39,3 +39,20 @@ def test_unified_known_count(spark, data_root):
     df = model.unified_feedback(spark, os.path.join(data_root, "sf0.01"))
     assert df.count() == duck(os.path.join(data_root, "sf0.01"), "SELECT count(*) AS n FROM (" + model.UNIFIED_FEEDBACK_SQL + ")")["n"][0]
     assert spark.catalog.tableExists("user_feedback_and_flags")
+
+
+def test_result_does_not_depend_on_partition_count(spark, data_root):
+    import os
+
+    from tests.conftest import rows_of_spark
+
+    path = os.path.join(data_root, "sf0.01")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of_spark(model.unified_feedback(spark, path)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] == results[2]

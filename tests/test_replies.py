@@ -191,3 +191,38 @@ def test_cleaning_differences(spark, tables_dir):
     }
     got = {r["reply_id"]: (r["main_status"], r["mini_status"], r["full_status"]) for r in jobs.reply_cleaning_differences(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_random_replies_match_python(spark):
+    import random
+
+    rng = random.Random(20240601)
+    # Made-up reply fragments: fences, stray words, white space of several kinds and label objects.
+    objects = [
+        J,
+        '{"sentiment_score": "2", "sentiment_type": "compliment", "aspect": "praise"}',
+        '{"sentiment_score": -1.0, "sentiment_type": "complaint", "aspect": "speed_or_timing"}',
+        '{"aspect": "praise", "sentiment_type": "neutral", "sentiment_score": 0, "x": [1, {"y": null}]}',
+        '{"sentiment_score": 1, "sentiment_type": "neutral"}',
+        "{'sentiment_score': 1}",
+        '{"sentiment_score": 1, "sentiment_type": "neutral", "aspect": "praise",}',
+        '[1, 2]',
+        '"just text"',
+        "",
+    ]
+    pieces = [F3, F3 + "json", F3 + "JSON", F3 + "Json", "json", "JSON ", "Sure:", "Done.", "\n", " ", "\t", " ", " ", "\x1c", "\r\n"]
+    replies = []
+    for _ in range(1500):
+        parts = [rng.choice(pieces) for _ in range(rng.randint(0, 3))]
+        parts.insert(rng.randint(0, len(parts)), rng.choice(objects))
+        if rng.random() < 0.3:
+            parts.insert(rng.randint(0, len(parts)), rng.choice(objects))
+        replies.append("".join(p if rng.random() < 0.5 else p + rng.choice(["", " ", "\n"]) for p in parts))
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(replies)], "i int, reply string")
+    for style in ("main", "mini", "full"):
+        got = {
+            r["i"]: (r["p"]["status"], r["p"]["sentiment_score"], r["p"]["sentiment_type"], r["p"]["aspect"], r["p"]["in_domain"])
+            for r in df.select("i", parse_reply("reply", style).alias("p")).collect()
+        }
+        for i, reply in enumerate(replies):
+            assert got[i] == judge_py(reply, style), (style, repr(reply))
