@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.prompts import DEFAULT_MODEL
@@ -23,7 +23,7 @@ from feedlens.functions.text import pair_id
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
 from feedlens.operators.dedup import compact_output, keep_latest
-from feedlens.operators.filters import drop_blank_messages, is_empty_batch, project_scored, require_both_texts, split_failures
+from feedlens.operators.filters import drop_blank_messages, project_scored, require_both_texts, split_failures
 from feedlens.operators.incremental import absent, key_match, unscored
 from feedlens.plans.replies import latest_replies
 from feedlens.schemas import CARRIED_COLUMNS, FEEDBACK_KEY, OUTPUT_COLUMNS, OUTPUT_SCHEMA, SCORED_COLUMNS_NO_TIME, SOURCED_KEY
@@ -55,9 +55,14 @@ def utc_run_time(at: dt.datetime | None = None) -> dt.datetime:
     return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path`` and read it back, with its row count.
+
+    The count is observed while writing, so it costs no extra job.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(observation.get["rows"])
 
 
 @dataclass
@@ -68,6 +73,7 @@ class ScoringResult:
     rejected: DataFrame
     replies: DataFrame
     summary: DataFrame
+    rows_scored: int = 0
 
 
 def score_rows(
@@ -97,11 +103,11 @@ def score_rows(
     classifier = classifier or KeywordClassifier()
     keep = keep or []
     if not dedupe:
-        rows = _stage(rows.withColumn("_row_id", F.monotonically_increasing_id().cast("string")), f"{work_dir}/rows")
+        rows, _ = _stage(rows.withColumn("_row_id", F.monotonically_increasing_id().cast("string")), f"{work_dir}/rows")
     requests = build_request_frame(rows, model, dedupe)
     # Raw replies and their verdicts are staged together: the classifier runs
     # once per request and each reply is parsed once, however often it is joined.
-    replies = _stage(
+    replies, calls = _stage(
         with_parsed_reply(classify(requests, classifier, attempts, delay, partitions), "reply", style, "p"),
         f"{work_dir}/replies",
     )
@@ -109,13 +115,13 @@ def score_rows(
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
     joined = rows.withColumn("request_id", rid).join(judged, "request_id", "inner")
     usable, failed = split_failures(joined, strict=strict)
-    scored = _stage(
+    scored, n_scored = _stage(
         project_scored(usable, [*CARRIED_COLUMNS, *keep], "p", utc_run_time(run_time) if with_time else None).select(
             *CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", *(["llm_timestamp"] if with_time else []), *keep
         ),
         f"{work_dir}/scored",
     )
-    rejected = _stage(
+    rejected, n_rejected = _stage(
         failed.select(
             *CARRIED_COLUMNS,
             F.col("p.status").alias("status"),
@@ -128,10 +134,10 @@ def score_rows(
         f"{work_dir}/rejects",
     )
     summary = spark.createDataFrame(
-        [(rows.count(), scored.count(), rejected.count(), replies.count())],
+        [(n_scored + n_rejected, n_scored, n_rejected, calls)],
         "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long",
     )
-    return ScoringResult(scored, rejected, replies, summary)
+    return ScoringResult(scored, rejected, replies, summary, n_scored)
 
 
 def score_incremental(
@@ -151,13 +157,13 @@ def score_incremental(
     Nothing is written when nothing is new or nothing scores.
     """
     spark = unified.sparkSession
-    selected = _stage(unscored(unified, existing_output, null_safe=null_safe), f"{work_dir}/selected")
-    if is_empty_batch(selected):
+    selected, n_selected = _stage(unscored(unified, existing_output, null_safe=null_safe), f"{work_dir}/selected")
+    if n_selected == 0:
         empty = spark.createDataFrame([], OUTPUT_SCHEMA)
         summary = spark.createDataFrame([(0, 0, 0, 0)], "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long")
         return ScoringResult(empty, empty, empty, summary)
     result = score_rows(selected, work_dir, classifier, run_time, **options)
-    if not result.scored.isEmpty():
+    if result.rows_scored:
         sinks.append_results(result.scored.select(*OUTPUT_COLUMNS), append_path)
     return result
 
@@ -222,13 +228,13 @@ def score_file(
     was written, one-row summary of rows read and rows scored).
     """
     export = load_feedback_export(read_export(spark, export_path, fmt), keep_position=True)
-    rows = _stage(export, f"{work_dir}/selected")
+    rows, n_rows = _stage(export, f"{work_dir}/selected")
     summary_schema = "rows_read long, rows_scored long"
-    if is_empty_batch(rows):
+    if n_rows == 0:
         return existing_output, spark.createDataFrame([(0, 0)], summary_schema)
     result = score_rows(rows, work_dir, classifier, run_time, keep=[POSITION_FILE, POSITION_ROW], **options)
-    scored = result.scored.count()
-    summary = spark.createDataFrame([(rows.count(), scored)], summary_schema)
+    scored = result.rows_scored
+    summary = spark.createDataFrame([(n_rows, scored)], summary_schema)
     if scored == 0:
         return existing_output, summary
     return upsert_results(result.scored, existing_output, output_path), summary
@@ -251,9 +257,9 @@ def score_all(
     leniently, and overwrite a CSV of eleven columns (no scoring time).
     The previous file stays when nothing scores."""
     export = load_feedback_export(read_export(spark, export_path, fmt))
-    rows = _stage(drop_blank_messages(export), f"{work_dir}/selected")
+    rows, _ = _stage(drop_blank_messages(export), f"{work_dir}/selected")
     result = score_rows(rows, work_dir, classifier, style="full", with_time=False, **options)
-    if not result.scored.isEmpty():
+    if result.rows_scored:
         sinks.write_csv(result.scored.select(*SCORED_COLUMNS_NO_TIME), csv_path)
     return result.scored.select(*SCORED_COLUMNS_NO_TIME)
 
@@ -273,10 +279,10 @@ def score_preview(
     to ``csv_path``\\_replies."""
     head = first_rows(read_export(spark, export_path, fmt), n)
     typed = load_feedback_export(head.drop("row_position"), keep_position=True)
-    rows = _stage(require_both_texts(typed), f"{work_dir}/selected")
+    rows, _ = _stage(require_both_texts(typed), f"{work_dir}/selected")
     result = score_rows(rows, work_dir, classifier, style="mini", with_time=False, keep=[POSITION_FILE, POSITION_ROW], **options)
     scored = result.scored.select(*SCORED_COLUMNS_NO_TIME)
-    if not scored.isEmpty():
+    if result.rows_scored:
         sinks.write_csv(scored, csv_path)
     shown = rows.withColumn("request_id", pair_id("system_message", "user_comment")).join(
         result.replies.select("request_id", F.col("reply").alias("raw_reply")), "request_id", "left"
@@ -310,8 +316,8 @@ def resume_from_replies(
     matched = unified.join(valid, key_match(unified, valid, SOURCED_KEY, ["r_" + k for k in SOURCED_KEY], True), "inner")
     new = absent(matched, existing_output, FEEDBACK_KEY, null_safe=True)
     rows = new.select(*CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", F.lit(utc_run_time(run_time)).alias("llm_timestamp"))
-    staged = _stage(rows, f"{work_dir}/scored")
-    if not staged.isEmpty():
+    staged, n_staged = _stage(rows, f"{work_dir}/scored")
+    if n_staged:
         sinks.append_results(staged, append_path)
     return staged
 
@@ -345,9 +351,9 @@ def classify_feedback_hosted(spark: SparkSession, tables_dir: str, classifier=No
     """
     t = Tables(spark, tables_dir)
     work = _work(spark, "classify-feedback")
-    rows = _stage(unify.unified_feedback(t), f"{work}/selected")
+    rows, _ = _stage(unify.unified_feedback(t), f"{work}/selected")
     requests = build_request_frame(rows, DEFAULT_MODEL)
-    replies = _stage(classify(requests, classifier or KeywordClassifier(), attempts, delay), f"{work}/replies")
+    replies, _ = _stage(classify(requests, classifier or KeywordClassifier(), attempts, delay), f"{work}/replies")
     joined = rows.withColumn("request_id", pair_id("system_message", "user_comment")).join(replies, "request_id", "inner")
     judged = with_parsed_reply(joined, "reply", "main", "p")
     return judged.select(*SOURCED_KEY, "system_message", "reply", "attempts", "error", "p.*")
@@ -357,7 +363,7 @@ def load_feedback_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the export; rows whose ids or time do not parse go to a quarantine table too."""
     typed = load_feedback_export(Tables(spark, tables_dir).export)
     work = _work(spark, "load-export")
-    staged = _stage(typed, f"{work}/typed")
+    staged, _ = _stage(typed, f"{work}/typed")
     staged.where(~F.col("parse_ok")).write.mode("overwrite").parquet(f"{work}/quarantine")
     return staged
 
