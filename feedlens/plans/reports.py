@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.calendar import utc_date, utc_day_number, utc_week_start
+from feedlens.functions.calendar import utc_day_number, utc_week_start
 from feedlens.operators.dedup import compact_output
 from feedlens.sources.tables import Tables
 
@@ -246,5 +246,4 @@ __all__ = [
     "sentiment_drift_by_aspect",
     "rolling_complaint_rate",
     "negative_feedback_alerts",
-    "utc_date",
 ]

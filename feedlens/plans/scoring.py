@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.keywords import sql_case
 from feedlens.functions.prompts import DEFAULT_MODEL
 from feedlens.functions.replies import STATUS_OK, with_parsed_reply
 from feedlens.functions.text import pair_id
@@ -25,17 +26,22 @@ from feedlens.operators.classify import KeywordClassifier, build_request_frame,
 from feedlens.operators.dedup import compact_output, keep_latest
 from feedlens.operators.filters import drop_blank_messages, project_scored, require_both_texts, split_failures
 from feedlens.operators.incremental import absent, key_match, unscored
+from feedlens.plans.model import SQL_VISIBLE_CHAR, SQL_WS_CLASS
 from feedlens.plans.replies import latest_replies
 from feedlens.schemas import CARRIED_COLUMNS, FEEDBACK_KEY, OUTPUT_COLUMNS, OUTPUT_SCHEMA, SCORED_COLUMNS_NO_TIME, SOURCED_KEY
 from feedlens.session import scratch_path
 from feedlens.sources import sinks
-from feedlens.sources.export import POSITION_FILE, POSITION_ROW, first_rows, load_feedback_export, read_export, with_stored_position
+from feedlens.sources.export import (
+    POSITION_FILE,
+    POSITION_ROW,
+    first_rows,
+    load_export_cte,
+    load_feedback_export,
+    read_export,
+    with_stored_position,
+)
 from feedlens.sources.tables import Tables, table_path
 
-from feedlens.functions.keywords import sql_case
-from feedlens.plans.model import SQL_VISIBLE_CHAR, SQL_WS_CLASS
-from feedlens.sources.export import load_export_cte
-
 LOAD_FEEDBACK_EXPORT_SQL = "WITH " + load_export_cte(SQL_WS_CLASS) + "\nSELECT * FROM typed_export"
 
 _score, _type, _aspect = sql_case("user_comment")

@@ -26,6 +26,7 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "quoteAll": "false",
 }
 
