@@ -257,6 +257,36 @@ def feedback_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
     )
 
 
+def scoring_latency_by_run(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per scoring run of the output table: how long its rows waited since their message.
+
+    A run is one ``llm_timestamp``. ``rows`` counts every stored row of the
+    run and ``timed_rows`` those with a message time; the wait of a timed
+    row is run time minus message time, in hours. ``p50_hours`` and
+    ``p90_hours`` come from ``percentile_approx`` (rank error below 0.01% of
+    the run's rows at ``accuracy`` 10000), so a run holding most of the
+    table is summarised in bounded memory. ``over_week`` counts rows that
+    waited longer than one weekly cycle, the feedback a weekly schedule
+    delivers late.
+    """
+    out = Tables(spark, tables_dir).output.select("timestamp", "llm_timestamp")
+    hours = seconds_between(F.col("llm_timestamp"), F.col("timestamp")) / F.lit(3600.0)
+    q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    return (
+        out.where(F.col("llm_timestamp").isNotNull())
+        .groupBy(F.col("llm_timestamp").alias("run"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("timestamp").alias("timed_rows"),
+            F.min(hours).alias("min_hours"),
+            q.alias("q"),
+            F.max(hours).alias("max_hours"),
+            F.count_if(hours > F.lit(7 * 24.0)).alias("over_week"),
+        )
+        .select("run", "rows", "timed_rows", "min_hours", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"), "max_hours", "over_week")
+    )
+
+
 def scoring_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct text pairs and characters waiting for the next weekly run, per source."""
     t = Tables(spark, tables_dir)
