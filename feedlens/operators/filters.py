@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +30,24 @@ def fill_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def split_failures(judged: DataFrame, status: str = "p.status", strict: bool = False, in_domain: str = "p.in_domain") -> tuple[DataFrame, DataFrame]:
-    """(usable rows, rejected rows) by reply status; with ``strict`` a label
-    outside its domain is rejected as well. Every row lands in exactly one."""
+def usable_reply(status: str = "p.status", strict: bool = False, in_domain: str = "p.in_domain") -> Column:
+    """True for a row whose reply parsed cleanly; with ``strict`` its labels
+    must also lie in their domains. Never null, so every row is either usable
+    or rejected."""
     usable = F.col(status) == STATUS_OK
     if strict:
         usable = usable & F.col(in_domain)
+    return F.coalesce(usable, F.lit(False))
+
+
+def split_failures(judged: DataFrame, status: str = "p.status", strict: bool = False, in_domain: str = "p.in_domain") -> tuple[DataFrame, DataFrame]:
+    """(usable rows, rejected rows) by reply status; with ``strict`` a label
+    outside its domain is rejected as well. Every row lands in exactly one."""
+    usable = usable_reply(status, strict, in_domain)
     return judged.where(usable), judged.where(~usable)
 
 
-def project_scored(df: DataFrame, carried: list[str], label: str = "p", scored_at=None) -> DataFrame:
+def project_scored(df: DataFrame, carried: list[str | Column], label: str = "p", scored_at=None) -> DataFrame:
     """The carried columns, the three labels flattened from struct ``label``
     (extra reply keys are not carried) and, when given, the scoring time."""
     cols = [*carried, F.col(f"{label}.sentiment_score").alias("sentiment_score"), F.col(f"{label}.sentiment_type").alias("sentiment_type"), F.col(f"{label}.aspect").alias("aspect")]

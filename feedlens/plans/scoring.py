@@ -2,8 +2,8 @@
 the replies, and append or upsert the labelled rows.
 
 Every job stages its intermediate results (selected rows, raw replies,
-scored rows, rejects) as Parquet below a work folder in the shared
-checkpoint location. Staging cuts the lineage, so the classifier is called
+and the judged rows in two folders, scored and rejected) as Parquet below a
+work folder in the shared checkpoint location. Staging cuts the lineage, so the classifier is called
 once per request even though its replies feed several outputs, and a job
 that appends to the very table it selected from still returns the rows it
 appended.
@@ -24,7 +24,7 @@ from feedlens.functions.text import pair_id
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
 from feedlens.operators.dedup import compact_output, keep_latest
-from feedlens.operators.filters import drop_blank_messages, project_scored, require_both_texts, split_failures
+from feedlens.operators.filters import drop_blank_messages, project_scored, require_both_texts, usable_reply
 from feedlens.operators.incremental import absent, key_match, unscored
 from feedlens.plans.model import SQL_VISIBLE_CHAR, SQL_WS_CLASS
 from feedlens.plans.replies import latest_replies
@@ -120,24 +120,26 @@ def score_rows(
     judged = replies.select("request_id", F.col("reply").alias("raw_reply"), "attempts", "error", "p")
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
     joined = rows.withColumn("request_id", rid).join(judged, "request_id", "inner")
-    usable, failed = split_failures(joined, strict=strict)
-    scored, n_scored = _stage(
-        project_scored(usable, [*CARRIED_COLUMNS, *keep], "p", utc_run_time(run_time) if with_time else None).select(
-            *CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", *(["llm_timestamp"] if with_time else []), *keep
-        ),
-        f"{work_dir}/scored",
+    # Scored rows and rejects come from one join and one write, split into
+    # two folders by outcome; each side is read back from its folder alone.
+    outcome = F.when(usable_reply(strict=strict), F.lit("scored")).otherwise(F.lit("rejected")).alias("outcome")
+    labelled = project_scored(
+        joined,
+        [*CARRIED_COLUMNS, *keep, F.col("p.status").alias("status"), F.col("p.in_domain").alias("in_domain"), "raw_reply", "attempts", "error", outcome],
+        "p",
+        utc_run_time(run_time) if with_time else None,
     )
-    rejected, n_rejected = _stage(
-        failed.select(
-            *CARRIED_COLUMNS,
-            F.col("p.status").alias("status"),
-            F.col("p.in_domain").alias("in_domain"),
-            "raw_reply",
-            "attempts",
-            "error",
-            *keep,
-        ),
-        f"{work_dir}/rejects",
+    observation = Observation()
+    labelled.observe(
+        observation, F.count_if(F.col("outcome") == "scored").alias("scored"), F.count_if(F.col("outcome") == "rejected").alias("rejected")
+    ).write.mode("overwrite").partitionBy("outcome").parquet(f"{work_dir}/judged")
+    n_scored, n_rejected = int(observation.get["scored"]), int(observation.get["rejected"])
+    judged_rows = spark.read.schema(labelled.schema).parquet(f"{work_dir}/judged")
+    scored = judged_rows.where(F.col("outcome") == "scored").select(
+        *CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", *(["llm_timestamp"] if with_time else []), *keep
+    )
+    rejected = judged_rows.where(F.col("outcome") == "rejected").select(
+        *CARRIED_COLUMNS, "status", "in_domain", "raw_reply", "attempts", "error", *keep
     )
     summary = spark.createDataFrame(
         [(n_scored + n_rejected, n_scored, n_rejected, calls)],
