@@ -394,32 +394,34 @@ def comment_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_model_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconcile the flat export with the unified table, key by key."""
+    """Reconcile the flat export with the unified table, key by key.
+
+    One full outer join on the key (nulls equal) lines every export row up
+    with its model row, and one aggregation per key counts the export rows
+    and checks their values; keys on one side only come out of the same
+    join, so the unified table is built and the export read once each.
+    """
     t = Tables(spark, tables_dir)
-    export = load_feedback_export(t.export).where(F.col("parse_ok"))
-    model = unify.unified_feedback(t)
     compared = ["timestamp", "system_message", "activity_name", "user_type_name", "chat_id", "user_feedback_type"]
+    export = load_feedback_export(t.export).where(F.col("parse_ok")).select(*SOURCED_KEY, *compared, F.lit(True).alias("e_hit"))
+    model = unify.unified_feedback(t)
     m = model.select(*[F.col(c).alias("m_" + c) for c in SOURCED_KEY + compared], F.lit(True).alias("m_hit"))
-    joined = export.join(m, key_match(export, m, SOURCED_KEY, ["m_" + k for k in SOURCED_KEY], True), "left")
+    joined = export.join(m, key_match(export, m, SOURCED_KEY, ["m_" + k for k in SOURCED_KEY], True), "full")
     same = None
     for c in compared:
         eq = F.col(c).eqNullSafe(F.col("m_" + c))
         same = eq if same is None else same & eq
-    from_export = joined.groupBy(*SOURCED_KEY).agg(
-        F.count(F.lit(1)).alias("export_rows"),
-        F.max(F.coalesce(F.col("m_hit"), F.lit(False))).alias("hit"),
-        F.bool_and(same).alias("same"),
+    per_key = joined.groupBy(*[F.coalesce(F.col(k), F.col("m_" + k)).alias(k) for k in SOURCED_KEY]).agg(
+        F.count("e_hit").alias("export_rows"),
+        F.bool_or(F.col("e_hit") & F.col("m_hit")).alias("hit"),
+        F.bool_and(F.when(F.col("e_hit"), same)).alias("same"),
     )
-    from_export = from_export.select(
+    return per_key.select(
         *SOURCED_KEY,
-        F.when(F.col("hit"), F.lit("both")).otherwise(F.lit("export_only")).alias("side"),
+        F.when(F.col("export_rows") == 0, F.lit("model_only"))
+        .when(F.col("hit"), F.lit("both"))
+        .otherwise(F.lit("export_only"))
+        .alias("side"),
         F.col("export_rows").cast("long").alias("export_rows"),
         F.when(F.col("hit"), F.col("same")).alias("same_values"),
     )
-    model_only = absent(model.select(*SOURCED_KEY), export, SOURCED_KEY, null_safe=True).select(
-        *SOURCED_KEY,
-        F.lit("model_only").alias("side"),
-        F.lit(0).cast("long").alias("export_rows"),
-        F.lit(None).cast("boolean").alias("same_values"),
-    )
-    return from_export.unionByName(model_only)
