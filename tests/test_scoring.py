@@ -19,7 +19,7 @@ from feedlens.schemas import CARRIED_COLUMNS, OUTPUT_COLUMNS
 from feedlens.sources import sinks
 from feedlens.sources.export import load_feedback_export, read_export, require_columns
 from feedlens.sources.tables import Tables, table_path
-from tests.conftest import assert_same_rows, rows_of_spark
+from tests.conftest import _norm, assert_same_rows, rows_of_spark
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -215,3 +215,65 @@ def test_hosted_classifier_falls_back_to_null_after_three_attempts(spark, small_
     # An address nothing listens on: every attempt fails at once.
     out = classify(build_request_frame(rows, "m"), HostedChatClassifier("http://127.0.0.1:9/v1", "FEEDLENS_TEST_KEY", 1), delay=0).first()
     assert out["reply"] is None and out["attempts"] == 3 and out["error"]
+
+
+# Replies by comment, made up for the test: clean and fenced JSON, prose,
+# a reply lacking labels, labels outside their domains, and a failing call.
+CANNED_REPLIES = {
+    "plain": '{"sentiment_score": 1, "sentiment_type": "compliment", "aspect": "praise"}',
+    "fenced": '```json\n{"sentiment_score": -1, "sentiment_type": "complaint", "aspect": "speed_or_timing"}\n```',
+    "prose": "I would rather not say.",
+    "partial": '{"sentiment_score": 1}',
+    "wild": '{"sentiment_score": 9, "sentiment_type": "angry", "aspect": "praise"}',
+    "": '{"sentiment_score": 0, "sentiment_type": "neutral", "aspect": "completeness"}',
+}
+
+
+class CannedClassifier:
+    def __call__(self):
+        def call(request, system_message, user_comment):
+            if user_comment == "down":
+                raise TimeoutError("made-up timeout for the test")
+            return CANNED_REPLIES[user_comment]
+
+        return call
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_score_rows_splits_every_row_once(spark, tmp_path, strict):
+    ts = dt.datetime(2025, 3, 4, 5, 6, 7, tzinfo=dt.timezone.utc)
+    comments = ["plain", "plain", "fenced", "prose", "partial", "wild", "down", None]
+    data = [
+        (None if i == 1 else 10 + i, 20, 30 + i, ts, c, "bot says hi", "message_feedback", "positive")
+        for i, c in enumerate(comments)
+    ]
+    schema = (
+        "user_id long, chat_id long, message_id long, timestamp timestamp, user_comment string, "
+        "system_message string, source_type string, user_feedback_type string"
+    )
+    spark.createDataFrame(data, schema).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    result = scoring.score_rows(rows, str(tmp_path / "w"), CannedClassifier(), run_time=R, strict=strict, delay=0)
+
+    want_scored = {30: (1, "compliment", "praise"), 31: (1, "compliment", "praise"), 32: (-1, "complaint", "speed_or_timing"), 37: (0, "neutral", "completeness")}
+    if not strict:
+        want_scored[35] = (9, "angry", "praise")
+    scored = {r["message_id"]: r for r in result.scored.collect()}
+    assert {k: (r["sentiment_score"], r["sentiment_type"], r["aspect"]) for k, r in scored.items()} == want_scored
+    assert result.scored.columns == OUTPUT_COLUMNS
+    assert scored[31]["user_id"] is None and scored[30]["user_id"] == 10
+    assert all(_norm(r["llm_timestamp"]) == _norm(R) for r in scored.values())
+
+    want_rejected = {33: ("bad_json", 1, False), 34: ("missing_keys", 1, False), 36: ("no_response", 3, True)}
+    if strict:
+        want_rejected[35] = ("ok", 1, False)
+    rejected = {r["message_id"]: r for r in result.rejected.collect()}
+    assert {k: (r["status"], r["attempts"], r["error"] is not None) for k, r in rejected.items()} == want_rejected
+    assert rejected[33]["raw_reply"] == CANNED_REPLIES["prose"]
+    assert rejected[36]["raw_reply"] is None and rejected[36]["error"].startswith("TimeoutError")
+    assert result.rejected.columns == [*CARRIED_COLUMNS, "status", "in_domain", "raw_reply", "attempts", "error"]
+
+    summary = result.summary.first()
+    assert (summary["rows_selected"], summary["rows_scored"], summary["rows_rejected"]) == (8, len(want_scored), len(want_rejected))
+    assert summary["classifier_calls"] == 7
+    assert result.rows_scored == len(want_scored)
