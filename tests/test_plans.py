@@ -73,6 +73,19 @@ def test_each_source_table_is_scanned_once(spark, small_dir):
         assert len(scan_details(plan, table)) == 1, table
 
 
+@pytest.mark.parametrize(
+    "job,extra",
+    [
+        (quality.export_model_diff, ["feedback_export"]),
+        (replies.per_row_processing_state, ["feedback_sentiment_output", "label_replies"]),
+    ],
+)
+def test_jobs_over_the_unified_table_build_it_once(spark, small_dir, job, extra):
+    plan = plan_text(job(spark, small_dir))
+    for table in ["fact_chat_msg_feedback", "fact_chat_manualflag", "fact_chat_msg", "fact_chat", *extra]:
+        assert len(scan_details(plan, table)) == 1, table
+
+
 def test_newest_event_is_combined_before_the_shuffle(spark, small_dir):
     plan = plan_text(model.unified_feedback(spark, small_dir), "simple")
     # A partial aggregate below the exchange means a hot key is collapsed
