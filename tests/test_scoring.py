@@ -277,3 +277,33 @@ def test_score_rows_splits_every_row_once(spark, tmp_path, strict):
     assert (summary["rows_selected"], summary["rows_scored"], summary["rows_rejected"]) == (8, len(want_scored), len(want_rejected))
     assert summary["classifier_calls"] == 7
     assert result.rows_scored == len(want_scored)
+
+
+def test_hosted_client_reads_reply_and_sends_key(monkeypatch):
+    from feedlens.operators import classify as classify_module
+
+    sent = {}
+
+    class Response:
+        def __init__(self, body):
+            self.body = body
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return self.body
+
+    def fake_urlopen(req, timeout):
+        sent.update(url=req.full_url, data=req.data, auth=req.get_header("Authorization"), timeout=timeout)
+        # A made-up chat-completions response for the test.
+        return Response(b'{"choices": [{"message": {"content": "{\\"sentiment_score\\": 1}"}}]}')
+
+    monkeypatch.setenv("FEEDLENS_TEST_KEY", "made-up-key")
+    monkeypatch.setattr(classify_module.urllib.request, "urlopen", fake_urlopen)
+    call = classify_module.HostedChatClassifier("https://models.example/v1/chat", "FEEDLENS_TEST_KEY", 5.0)()
+    assert call('{"model": "m"}', "bot text", "comment") == '{"sentiment_score": 1}'
+    assert sent == {"url": "https://models.example/v1/chat", "data": b'{"model": "m"}', "auth": "Bearer made-up-key", "timeout": 5.0}
