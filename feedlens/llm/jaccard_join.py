@@ -220,7 +220,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([sets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])], names=["id", "label", "shingles"])
 
 
-def similarity_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995, id_column: str = "doc_id") -> DataFrame:
+def similarity_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_column: str = "doc_id") -> DataFrame:
     """Link similar documents and return one row per document.
 
     ``class_id`` is the smallest id that links lead to, ``copies`` how many

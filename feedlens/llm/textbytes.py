@@ -137,3 +137,11 @@ def shingles_of(words: Words, n_texts: int, width: int = 5) -> tuple[np.ndarray,
         found.append(mix(value))
         where.append(words.text[at])
     return np.concatenate(found), np.concatenate(where)
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each position on."""
+    up, down = _power(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
+    return mix((total[width:] - total[:-width]) * down[: len(data) - width + 1])
