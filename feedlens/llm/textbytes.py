@@ -47,6 +47,14 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any stretch follows: ``mix((sums[end] - sums[start]) * down[start])``."""
+    up, down = _power(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 @dataclass
 class Texts:
     """The bytes of several texts end to end; text i is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -109,10 +117,8 @@ def words_of(texts: Texts, separators: np.ndarray = SPACES, fold: np.ndarray | N
     begins[cuts] = inside[1:-1][cuts]
     ends[cuts - 1] = inside[1:-1][cuts - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _power(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
-    upto = lambda end: mix((total[end] - total[first]) * down[first])
+    sums, down = byte_sums(data)
+    upto = lambda end: mix((sums[end] - sums[first]) * down[first])
     return Words(first, last, np.searchsorted(texts.offsets, first, "right") - 1, upto(last), [upto(np.minimum(last, first + n)) for n in stems])
 
 
@@ -141,7 +147,5 @@ def shingles_of(words: Words, n_texts: int, width: int = 5) -> tuple[np.ndarray,
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` bytes from each position on."""
-    up, down = _power(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
-    return mix((total[width:] - total[:-width]) * down[: len(data) - width + 1])
+    sums, down = byte_sums(data)
+    return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
