@@ -111,9 +111,10 @@ def sample_pieces(vocabulary: Vocabulary, texts: Texts, keys: np.ndarray, seed:
     word = np.repeat(np.arange(len(size)), size)[begin]
     depth = end - (word_end - size)[word]
     low, high = begin + word, end + word
-    order = np.lexsort((ids, low, high, depth))
-    low, high, ids, depth = low[order], high[order], ids[order], depth[order]
     total = np.full(int(size.sum()) + len(size), -np.inf)
+    width = (end - begin).astype(np.int64)  # no two pieces lead from one node to another
+    order = np.argsort((depth * len(total) + high) * 256 + width)
+    low, high, ids, depth, width = low[order], high[order], ids[order], depth[order], width[order]
     total[word_end - size + np.arange(len(size))] = 0
     weight = vocabulary.log_weights[ids]
     share = np.empty(len(ids))
@@ -131,7 +132,7 @@ def sample_pieces(vocabulary: Vocabulary, texts: Texts, keys: np.ndarray, seed:
         share[a:b] = part / np.repeat(np.where(whole > 0, whole, 1), sizes)
 
     # Per node, the shares of the pieces that lead to it as upper bounds of 32-bit ranges.
-    order = np.lexsort((ids, low, high))
+    order = np.argsort(high * 256 + width)
     low, high, ids, share = low[order], high[order], ids[order], share[order]
     cuts = np.flatnonzero(np.diff(high, prepend=-1))
     place = np.arange(len(high)) - np.repeat(cuts, np.diff(np.concatenate([cuts, [len(high)]])))
@@ -143,22 +144,25 @@ def sample_pieces(vocabulary: Vocabulary, texts: Texts, keys: np.ndarray, seed:
     bound[np.concatenate([cuts[1:] - 1, [len(high) - 1]]).astype(int) if len(high) else []] = 2**32
     bounds = (high.astype(np.uint64) << np.uint64(33)) + bound
 
-    text = np.searchsorted(offsets, starts, "right") - 1
-    mark = mix(mix(keys[text] + np.uint64(seed)) ^ (starts - offsets[text]).astype(np.uint64))
-    node, active, drawn = (word_end + np.arange(len(size)))[which], np.arange(len(starts)), []
-    root = (word_end - size + np.arange(len(size)))[which]
-    count = np.zeros(len(starts), np.int64)
+    # Occurrences of a word are drawn side by side, so that they read the same part of the tables.
+    word_order = np.argsort(which, kind="stable")
+    at, which = starts[word_order], which[word_order]
+    text = np.searchsorted(offsets, at, "right") - 1
+    mark = mix(mix(keys[text] + np.uint64(seed)) ^ (at - offsets[text]).astype(np.uint64))
+    node, root = (word_end + np.arange(len(size)))[which], (word_end - size + np.arange(len(size)))[which]
+    count, active, drawn = np.zeros(len(starts), np.int64), word_order, []
     while len(active):
-        mark[active] = mix(mark[active] + np.uint64(1))
-        edge = np.searchsorted(bounds, (node[active].astype(np.uint64) << np.uint64(33)) + (mark[active] >> np.uint64(32)), "right")
+        mark = mix(mark + np.uint64(1))
+        edge = np.searchsorted(bounds, (node.astype(np.uint64) << np.uint64(33)) + (mark >> np.uint64(32)), "right")
         drawn.append((active, ids[edge]))
         count[active] += 1
-        node[active] = low[edge]
-        active = active[node[active] != root[active]]
+        node = low[edge]
+        more = node != root
+        active, mark, node, root = active[more], mark[more], node[more], root[more]
     last = np.cumsum(count)
     out = np.zeros(int(count.sum()), np.int32)
-    for k, (which_word, piece) in enumerate(drawn):
-        out[last[which_word] - 1 - k] = piece
+    for k, (occurrence, piece) in enumerate(drawn):
+        out[last[occurrence] - 1 - k] = piece
     return out, np.concatenate([[0], last])[np.searchsorted(starts, offsets)]
 
 

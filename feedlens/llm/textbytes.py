@@ -149,3 +149,41 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` bytes from each position on."""
     sums, down = byte_sums(data)
     return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
+
+
+class Lookup:
+    """Finds the places of 64-bit keys in an array of distinct keys, by open addressing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys.astype(np.uint64)
+        self.shift = np.uint64(62 - max(4, int(len(keys)).bit_length()))
+        self.slots = np.full((1 << (64 - int(self.shift))) + 64, -1, np.int32)
+        left, home, step = np.arange(len(keys), dtype=np.int32), self._home(self.keys), 0
+        while len(left):
+            if step >= 64:
+                raise ValueError("keys must be distinct")
+            slot = home[left] + step
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            left, step = left[self.slots[slot] != left], step + 1
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(_BASE)) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        keys = keys.astype(np.uint64, copy=False)
+        if not len(self.keys):
+            return np.full(len(keys), -1, np.int32)
+        slot = self._home(keys)
+        found = self.slots[slot]
+        open_keys = np.flatnonzero((self.keys[found] != keys) & (found >= 0))
+        found[(self.keys[found] != keys)] = -1
+        step = 0
+        while len(open_keys):
+            step += 1
+            at = self.slots[slot[open_keys] + step]
+            hit = (at >= 0) & (self.keys[at] == keys[open_keys])
+            found[open_keys[hit]] = at[hit]
+            open_keys = open_keys[(at >= 0) & ~hit]
+        return found
