@@ -22,6 +22,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df``, a table of short rows, for broadcasting if it has few of them; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """From rows sorted by an integer ``key``, yield tables of whole groups and where each group begins, the end included."""
     rest: list[pa.RecordBatch] = []
