@@ -29,7 +29,7 @@ from feedlens.llm.staging import broadcast_if_small, staged
 from feedlens.sources.tables import read_table
 
 # Words are counted by hash in so many slots; a shared slot only makes a word look more common.
-RARITY_SLOTS = 1 << 12
+RARITY_SLOTS = 1 << 14
 
 
 def line_words(line: Column) -> Column:
@@ -56,10 +56,17 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """Whether the lengths fit and enough words follow the shared one in both lines."""
+    """Whether lengths fit, enough words follow the shared one in both lines, and their parity bits differ little enough.
+
+    Each word that only one of two lines has flips one bit, so the lines differ
+    in at least as many words as their bits do.
+    """
     size = lambda side: F.col(f"{side}.size")
     rest = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place")) + 1
-    return (F.least(size(a), size(b)) >= threshold * F.greatest(size(a), size(b)) - 1e-9) & (rest >= threshold / (1 + threshold) * (size(a) + size(b)) - 1e-9)
+    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    fits = F.least(size(a), size(b)) >= threshold * F.greatest(size(a), size(b)) - 1e-9
+    enough = rest >= threshold / (1 + threshold) * (size(a) + size(b)) - 1e-9
+    return fits & enough & (apart <= (1 - threshold) / (1 + threshold) * (size(a) + size(b)) + 1e-9)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -93,10 +100,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_column: str = "do
     # A similar line shares one of the first words in this order, however the others differ.
     size = F.size("words")
     lead = F.slice(F.sort_array(F.transform("words", ranked)), 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    prefixes = unique.select("doc", "line", line_words(F.col("content")).alias("words")).select("doc", "line", size.alias("size"), F.posexplode(lead).alias("place", "word"))
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)))))
+    prefixes = unique.select("doc", "line", line_words(F.col("content")).alias("words")).select("doc", "line", size.alias("size"), bits.alias("bits"), F.posexplode(lead).alias("place", "word"))
     prefixes = staged(prefixes.withColumn("place", F.col("place") + 1), "rare-words")
-    earliest = prefixes.groupBy("word").agg(F.min(F.struct("doc", "line", "size", "place")).alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = staged(prefixes.join(earliest, "word").select("word", F.struct("doc", "line", "size", "place").alias("a"), "b"), "shared-words")
+    earliest = prefixes.groupBy("word").agg(F.min(F.struct("doc", "line", "size", "bits", "place")).alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = staged(prefixes.join(earliest, "word").select("word", F.struct("doc", "line", "size", "bits", "place").alias("a"), "b"), "shared-words")
 
     place = lambda side: F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line"))
     tried = shared.where((place("a") > place("b")) & _may_match("a", "b", threshold)).select(place("a").alias("later"), place("b").alias("earlier"))
