@@ -9,7 +9,8 @@ bytes. Each bucket sorts its suffixes locally by multikey quicksort, eight
 bytes a key, drops those whose leading token no other document shares, and
 compares the windows around the rest.
 
-Each block of text first settles its own repeats, so that a passage which
+Of equal texts only the one with the smallest id is looked into; the others go
+whole. Each block of text first settles its own repeats, so that a passage which
 stands in a third of all documents reaches its bucket once per block. Buckets
 are closed under equal tokens: no comparison has to look into the next one.
 
@@ -28,12 +29,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.staging import whole_groups
+from feedlens.llm.staging import broadcast_if_small, staged, whole_groups
 from feedlens.llm.textbytes import Texts, rolling_hashes, text_blocks
 from feedlens.sources.tables import read_table
 
 WINDOW = 50
-TOKEN = 16
+TOKEN = 12
 BUCKET_BYTES = 12 << 20
 SAMPLED_TEXTS = 2000
 
@@ -102,7 +103,7 @@ def _least(group: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def shared_tokens(pieces: Pieces) -> Pieces:
     """Sort suffixes from their tokens on and keep those whose token another document has as well."""
     begin = pieces.start + pieces.token
-    order, group = multikey_groups(pieces.keys(begin, begin + TOKEN, TOKEN // 8), len(pieces))
+    order, group = multikey_groups(pieces.keys(begin, begin + TOKEN, -(-TOKEN // 8)), len(pieces))
     if not len(order):
         return pieces
     cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
@@ -178,7 +179,7 @@ def _pack(pieces: Pieces) -> bytes:
     data = pieces.data[np.repeat(pieces.start, pieces.length) + at]
     steps = [np.diff(x, prepend=0).astype(np.int64) for x in (pieces.doc, pieces.at)]
     parts = [np.array([len(pieces)], np.int64), *steps, pieces.length.astype(np.uint8), pieces.token.astype(np.uint8), data]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(x.tobytes() for x in parts))
+    return zstandard.ZstdCompressor(level=4).compress(b"".join(x.tobytes() for x in parts))
 
 
 def _unpack(payloads: list[bytes]) -> Pieces:
@@ -267,14 +268,30 @@ def sampled_splitters(rows: DataFrame) -> np.ndarray:
     return np.unique(leads[np.arange(1, buckets) * len(leads) // buckets]) if len(leads) else leads
 
 
+def equal_texts(rows: DataFrame) -> DataFrame:
+    """Of texts of ``WINDOW`` bytes or more that occur several times, all but the one with the smallest id: id, size."""
+    keyed = staged(rows.select("id", F.octet_length("text").cast("long").alias("size"), F.xxhash64("text").alias("key"), F.hash("text").alias("more")).where(F.col("size") >= WINDOW), "text-keys")
+    firsts = keyed.groupBy("key", "more", "size").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return staged(keyed.join(broadcast_if_small(staged(firsts, "first-texts")), ["key", "more", "size"]).where("id > first").select("id", "size"), "equal-texts")
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, sizes = (column.to_numpy() for column in batch.columns)
+        if len(ids):
+            yield _spans([(ids, np.zeros(len(ids), np.int64), sizes)])
+
+
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Spans of each document that repeat from documents with smaller ids, as lists of packed positions per id."""
     rows = docs.select(F.col(id_column).cast("long").alias("id"), "text").where("id is not null")
+    copies = equal_texts(rows)
+    rows = rows.join(broadcast_if_small(copies.select("id").distinct()), "id", "left_anti").select("id", "text")
     dealt = rows.mapInArrow(_deal(sampled_splitters(rows)), "bucket long, id long, payload binary")
     # Spans settled within a block need no bucket of their own and spread by document.
     place = F.when(F.col("bucket") < 0, F.xxhash64("id")).otherwise(F.xxhash64("bucket"))
     found = dealt.repartition(place).sortWithinPartitions("bucket").mapInArrow(_compare, "id long, spans binary")
-    return found.groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    return found.union(copies.mapInArrow(_whole, "id long, spans binary")).groupBy("id").agg(F.collect_list("spans").alias("spans"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
