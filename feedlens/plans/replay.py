@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from feedlens.functions import keywords
 from feedlens.operators import unify
 from feedlens.plans.model import with_keyword_labels
-from feedlens.schemas import CARRIED_COLUMNS, OUTPUT_COLUMNS
+from feedlens.schemas import CARRIED_COLUMNS, OUTPUT_COLUMNS, OUTPUT_SCHEMA
+from feedlens.session import scratch_path
 from feedlens.sources import sinks
 from feedlens.sources.tables import Tables
 
@@ -158,38 +159,31 @@ def replay_rows(tables: Tables, first_run: int, last_index: int, period: int = W
 def replay_into(tables: Tables, output_path: str, runs_per_append: int | None = None) -> DataFrame:
     """Replay the weekly job into ``output_path``, resuming after the last run already there.
 
-    Runs are appended in order, ``runs_per_append`` at a time (all at once
-    by default); each append is one job, so a stop leaves whole runs behind
-    and a restart continues at the first run not yet appended.
+    Runs are written in order, ``runs_per_append`` at a time (all at once by
+    default), each time to a folder of its own named by its first run. A folder
+    counts once its write has committed; a restart continues after the last of
+    these and replaces what a stopped write has left.
     """
     spark = tables.spark
     first_run, last_index = run_schedule(tables.ratings, tables.flags)
-    done = 0
-    if sinks.path_exists(spark, output_path):
-        latest = spark.read.parquet(output_path).agg(F.max(F.unix_micros("llm_timestamp"))).first()[0]
-        if latest is not None:
-            done = (latest - first_run) // WEEK_MICROS
-    if last_index > done:
-        rows = replay_rows(tables, first_run, last_index)
-        step = runs_per_append or (last_index - done)
-        start = done + 1
-        while start <= last_index:
-            end = min(start + step - 1, last_index)
-            batch = rows.where(F.col("run").between(start, end)).select(*OUTPUT_COLUMNS)
-            sinks.append_results(batch, output_path)
-            start = end + 1
+    rows = replay_rows(tables, first_run, last_index)
+    if runs_per_append:
+        staged = scratch_path(spark, "replay-rows")
+        rows.write.parquet(staged)
+        rows = spark.read.schema(rows.schema).parquet(staged)
+    step = runs_per_append or max(last_index, 1)
+    for start in range(1, last_index + 1, step):
+        folder = f"{output_path}/from-run-{start}"
+        if not sinks.path_exists(spark, f"{folder}/_SUCCESS"):
+            rows.where(F.col("run").between(start, start + step - 1)).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(folder)
     if not sinks.path_exists(spark, output_path):
-        from feedlens.schemas import OUTPUT_SCHEMA
-
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).option("recursiveFileLookup", "true").parquet(output_path).select(*OUTPUT_COLUMNS)
 
 
 def replay_weekly_scoring(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Rebuild the output table from nothing, as if the weekly job had run every Monday."""
     if output_path is None:
-        from feedlens.session import scratch_path
-
         output_path = scratch_path(spark, "replay-weekly") + "/output"
     return replay_into(Tables(spark, tables_dir), output_path)
 

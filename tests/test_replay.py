@@ -62,11 +62,24 @@ def test_replay_resumes(spark, small_dir, tmp_path):
     path = str(tmp_path / "out")
     full = replay.replay_into(t, str(tmp_path / "full")).count()
     first_run, last_index = replay.run_schedule(t.ratings, t.flags)
-    # Stop after a few runs, then restart: the result equals one whole replay.
-    rows = replay.replay_rows(t, first_run, last_index)
-    rows.where("run <= 5").select(*replay.OUTPUT_COLUMNS).write.parquet(path)
-    assert replay.replay_into(t, path).count() == full
-    assert replay.replay_into(t, path).count() == full
+    rows = replay.replay_rows(t, first_run, last_index).select(*replay.OUTPUT_COLUMNS, "run")
+
+    def leave(folder: str, condition: str, committed: bool) -> None:
+        rows.where(condition).drop("run").write.parquet(f"{path}/{folder}")
+        if not committed:
+            os.remove(f"{path}/{folder}/_SUCCESS")
+
+    # Stopped inside the second write, which has left one row of its last run.
+    leave("from-run-1", "run <= 5", True)
+    leave("from-run-6", "run = 10", False)
+    assert replay.replay_into(t, path, 5).count() == full
+    assert replay.replay_into(t, path, 5).count() == full
+
+
+def test_replay_restarts_after_a_stop_before_the_first_commit(spark, small_dir, tmp_path):
+    (tmp_path / "out" / "from-run-1" / "_temporary").mkdir(parents=True)
+    t = Tables(spark, small_dir)
+    assert_same_rows(replay.replay_into(t, str(tmp_path / "out")), replay.replay_into(t, str(tmp_path / "full")).toPandas())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
