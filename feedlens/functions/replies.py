@@ -30,13 +30,15 @@ from feedlens.functions.text import WS_CLASS, col_, strip_ws
 from feedlens.schemas import ASPECTS, LABEL_COLUMNS, SCORE_MIN, SCORE_MAX, SENTIMENT_TYPES
 
 FENCE = "```"
-# Leading ```json or ```, and a trailing ```, both case-sensitive.
+# One opening fence, with or without the word json, and a closing one; case-sensitive.
 _FENCE_ENDS = r"\A```(?:json)?|```\z"
+# A fence with the word json may be followed by a bare one.
+_OPENING_FENCES = r"\A(?:```json)?(?:```)?"
+_CLOSING_FENCE = r"```\z"
 # Fences of any case at line edges, with the white space beside them.
 _FENCE_LINES = r"(?imdU)^```(?:json)?" + WS_CLASS + r"*|" + WS_CLASS + r"*```$"
-# A leading word json of any case with the white space after it, or a text
-# that is only that word.
-_LEADING_JSON = r"(?iU)\A(?:json" + WS_CLASS + r"*|" + WS_CLASS + r"*json\z)"
+# The word json in front, in any case, with the white space after it.
+_LEADING_JSON = r"(?iU)\Ajson" + WS_CLASS + "*"
 
 STATUS_OK = "ok"
 STATUS_NO_RESPONSE = "no_response"
@@ -58,11 +60,11 @@ _STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
 }
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _main_trimmed(text: Column) -> Column:
-    return F.when(text.startswith(FENCE), strip_ws(F.regexp_replace(text, _FENCE_ENDS, ""))).otherwise(text)
+    return F.when(text.startswith(FENCE), strip_ws(F.regexp_replace(F.regexp_replace(text, _OPENING_FENCES, ""), _CLOSING_FENCE, ""))).otherwise(text)
 
 
 def _mini_trimmed(text: Column) -> Column:
@@ -102,18 +104,26 @@ def parse_cleaned(text: str | Column) -> Column:
     text = col_(text)
     parsed = F.from_json(text, _LABEL_TEXT_SCHEMA, _STRICT_JSON)
     keys = F.json_object_keys(text)
-    count = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return _labels(_status(text, parsed, keys, count), parsed)
+    return _labels(_status(text, parsed, keys, _stands_alone(text)), parsed)
 
 
-def _status(text: Column, parsed: Column, keys: Column, count: Column) -> Column:
-    # from_json reads the first value and ignores what follows, so the text
-    # must also end the object and hold exactly one top-level value.
+def _stands_alone(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing behind it.
+
+    The JSON functions read one value and ignore the rest. Wrapped in a list
+    and in an object, the text must fill exactly one place of each: a stray
+    bracket that closes the list early leaves the object broken.
+    """
+    one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return one_item & (F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}"))) == F.array(F.lit("r")))
+
+
+def _status(text: Column, parsed: Column, keys: Column, alone: Column) -> Column:
     one_object = F.coalesce(
         parsed[_CORRUPT].isNull()
         & keys.isNotNull()
         & text.endswith("}")
-        & (count == 1),
+        & alone,
         F.lit(False),
     )
     has_keys = F.coalesce(
@@ -170,18 +180,18 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply", style: str = "main",
     would repeat an expensive expression, so each regex and each JSON parse
     runs once per row instead of once per reference.
     """
-    trimmed, clean, parsed, keys, count, status = (
-        f"__{out}_{n}" for n in ("trimmed", "clean", "parsed", "keys", "count", "status")
+    trimmed, clean, parsed, keys, alone, status = (
+        f"__{out}_{n}" for n in ("trimmed", "clean", "parsed", "keys", "alone", "status")
     )
     staged = (
         df.withColumn(trimmed, strip_ws(F.col(reply)))
         .withColumn(clean, _TRIMMED[style](F.col(trimmed)))
         .withColumn(parsed, F.from_json(F.col(clean), _LABEL_TEXT_SCHEMA, _STRICT_JSON))
         .withColumn(keys, F.json_object_keys(F.col(clean)))
-        .withColumn(count, F.json_array_length(F.concat(F.lit("["), F.col(clean), F.lit("]"))))
+        .withColumn(alone, _stands_alone(F.col(clean)))
     )
-    staged = staged.withColumn(status, _status(F.col(clean), F.col(parsed), F.col(keys), F.col(count)))
-    return staged.withColumn(out, _labels(F.col(status), F.col(parsed))).drop(trimmed, clean, parsed, keys, count, status)
+    staged = staged.withColumn(status, _status(F.col(clean), F.col(parsed), F.col(keys), F.col(alone)))
+    return staged.withColumn(out, _labels(F.col(status), F.col(parsed))).drop(trimmed, clean, parsed, keys, alone, status)
 
 
 def bad_label_fields(score: Column, sentiment_type: Column, aspect: Column) -> Column:
