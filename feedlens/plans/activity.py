@@ -338,7 +338,7 @@ LANGUAGE_LETTERS = {"es": "ñ¿¡", "pt": "ãõç"}
 
 
 def comment_language(comment: F.Column) -> F.Column:
-    """A best-guess language code (en, es, pt) of a comment; 'unknown' when it has no words."""
+    """A best-guess language code (en, es, pt) of a comment; 'unknown' when no language, or no single one, stands out."""
     words = F.filter(F.split(F.lower(comment), r"[^\p{L}]+"), lambda w: w != "")
     scores = {}
     for lang, markers in LANGUAGE_MARKERS.items():
@@ -347,12 +347,9 @@ def comment_language(comment: F.Column) -> F.Column:
         if letters:
             hits = hits + F.when(F.lower(comment).rlike("[" + letters + "]"), F.lit(3)).otherwise(F.lit(0))
         scores[lang] = hits
-    best = (
-        F.when((scores["es"] > scores["en"]) & (scores["es"] >= scores["pt"]), F.lit("es"))
-        .when((scores["pt"] > scores["en"]) & (scores["pt"] > scores["es"]), F.lit("pt"))
-        .otherwise(F.lit("en"))
-    )
-    return F.when(F.coalesce(F.size(words), F.lit(0)) == 0, F.lit("unknown")).otherwise(best)
+    most = F.greatest(*scores.values())
+    leaders = F.filter(F.array(*[F.when(hits == most, F.lit(lang)) for lang, hits in scores.items()]), lambda lang: lang.isNotNull())
+    return F.when((most > 0) & (F.size(leaders) == 1), leaders[0]).otherwise(F.lit("unknown"))
 
 
 def comment_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def test_scoring_latency_by_run(spark, tables_dir):
         ("Obrigado pela ajuda", "pt"),
         ("   ", "unknown"),
         ("!!! 123 ???", "unknown"),
-        ("ok", "en"),
+        ("ok", "unknown"),
+        ("perfecto", "unknown"),
     ],
 )
 def test_comment_language_cases(spark, comment, language):
