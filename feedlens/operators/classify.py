@@ -91,16 +91,14 @@ def build_request_frame(rows: DataFrame, model: str, dedupe: bool = True) -> Dat
 
     With ``dedupe`` equal text pairs are requested once: the classifier runs
     at temperature 0 and sees only the two texts, so their replies would be
-    equal anyway. Without it every row gets its own request id.
+    equal anyway. Without it every row is a request of its own, named by its
+    ``_row_id``.
     """
-    texts = rows.select(
-        text_or_empty("system_message").alias("system_message"), text_or_empty("user_comment").alias("user_comment")
-    )
-    rid = pair_id("system_message", "user_comment")
+    pair = [text_or_empty("system_message").alias("system_message"), text_or_empty("user_comment").alias("user_comment")]
     if dedupe:
-        texts = texts.distinct().withColumn("request_id", rid)
+        texts = rows.select(*pair).distinct().withColumn("request_id", pair_id("system_message", "user_comment"))
     else:
-        texts = texts.withColumn("request_id", F.concat_ws("-", rid, F.monotonically_increasing_id().cast("string")))
+        texts = rows.select(*pair, F.col("_row_id").alias("request_id"))
     return texts.withColumn("request", request_json(render_prompt("system_message", "user_comment"), model))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.keywords import sql_case
 from feedlens.functions.prompts import DEFAULT_MODEL
-from feedlens.functions.replies import STATUS_OK, with_parsed_reply
+from feedlens.functions.replies import STATUS_NO_RESPONSE, STATUS_OK, with_parsed_reply
 from feedlens.functions.text import pair_id
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
@@ -119,13 +119,13 @@ def score_rows(
     )
     judged = replies.select("request_id", F.col("reply").alias("raw_reply"), "attempts", "error", "p")
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
-    joined = rows.withColumn("request_id", rid).join(judged, "request_id", "inner")
+    joined = rows.withColumn("request_id", rid).join(judged, "request_id", "left")
     # Scored rows and rejects come from one join and one write, split into
     # two folders by outcome; each side is read back from its folder alone.
     outcome = F.when(usable_reply(strict=strict), F.lit("scored")).otherwise(F.lit("rejected")).alias("outcome")
     labelled = project_scored(
         joined,
-        [*CARRIED_COLUMNS, *keep, F.col("p.status").alias("status"), F.col("p.in_domain").alias("in_domain"), "raw_reply", "attempts", "error", outcome],
+        [*CARRIED_COLUMNS, *keep, F.coalesce("p.status", F.lit(STATUS_NO_RESPONSE)).alias("status"), F.coalesce("p.in_domain", F.lit(False)).alias("in_domain"), "raw_reply", "attempts", "error", outcome],
         "p",
         utc_run_time(run_time) if with_time else None,
     )

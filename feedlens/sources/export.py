@@ -18,8 +18,8 @@ from feedlens.schemas import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 
 ID_COLUMNS = ["user_id", "chat_id", "message_id"]
 TEXT_COLUMNS = ["system_message", "user_comment", "source_type", "activity_name", "user_type_name", "user_feedback_type"]
-_ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)Z?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)Z?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 POSITION_FILE, POSITION_ROW = "_src_file", "_src_row"
 
 

@@ -267,7 +267,7 @@ def stream_scoring(
         unified = unify.unified_from_events(tables, ratings, flags)
         output = existing_output.select(*OUTPUT_COLUMNS)
         if sinks.path_exists(spark, append_path):
-            output = output.unionByName(spark.read.parquet(append_path).select(*OUTPUT_COLUMNS))
+            output = output.unionByName(spark.read.schema(OUTPUT_SCHEMA).parquet(append_path).select(*OUTPUT_COLUMNS))
         run_time = dt.datetime.now(dt.timezone.utc)
         score_incremental(
             unified, output, append_path, f"{work_dir}/batch-{batch_id}-{run_time:%Y%m%dT%H%M%S%f}", classifier, run_time, null_safe=True, **options
@@ -285,4 +285,4 @@ def score_feedback_stream(spark: SparkSession, tables_dir: str, classifier=None,
     )
     if not sinks.path_exists(spark, f"{work}/appended"):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.parquet(f"{work}/appended").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/appended").select(*OUTPUT_COLUMNS)

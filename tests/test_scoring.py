@@ -307,3 +307,24 @@ def test_hosted_client_reads_reply_and_sends_key(monkeypatch):
     call = classify_module.HostedChatClassifier("https://models.example/v1/chat", "FEEDLENS_TEST_KEY", 5.0)()
     assert call('{"model": "m"}', "bot text", "comment") == '{"sentiment_score": 1}'
     assert sent == {"url": "https://models.example/v1/chat", "data": b'{"model": "m"}', "auth": "Bearer made-up-key", "timeout": 5.0}
+
+
+def test_every_row_is_scored_with_and_without_dedupe(spark, tmp_path):
+    # Comments made up for the test; one row stands twice.
+    schema = "user_id long, chat_id long, message_id long, timestamp timestamp, system_message string, source_type string, user_feedback_type string, user_comment string"
+    row = (1, 2, 3, None, "Try again.", "user_flag", "flag")
+    rows = spark.createDataFrame([(*row, "too slow"), (*row, "too slow"), (*row, "great help")], schema)
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    both = [scoring.score_rows(rows, str(tmp_path / str(dedupe)), dedupe=dedupe, with_time=False, delay=0.0) for dedupe in (True, False)]
+    scored = [sorted(map(str, r.scored.collect())) for r in both]
+    assert scored[0] == scored[1] and len(scored[0]) == 3
+    assert [tuple(r.summary.first())[:3] for r in both] == [(3, 3, 0)] * 2
+
+
+def test_times_may_have_any_number_of_fraction_digits(spark):
+    from feedlens.sources.export import parse_time
+
+    times = spark.createDataFrame([("2025-01-02T03:04:05.1234567891Z",), ("2025-01-02T03:04:05Z\n",)], "t string")
+    got = [r[0] for r in times.select(parse_time(F.col("t")).cast("string")).collect()]
+    assert got == ["2025-01-02 03:04:05.123456", None]

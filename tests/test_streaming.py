@@ -100,3 +100,10 @@ def test_scoring_stream_single_batch_matches_batch_job(spark, small_dir):
     want = model.with_keyword_labels(model.unscored_feedback_null_safe(spark, small_dir))
     cols = [c for c in OUTPUT_COLUMNS if c != "llm_timestamp"]
     assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))
+
+
+def test_scoring_stream_restarts_after_a_stop_in_its_first_append(spark, small_dir, tmp_path):
+    (tmp_path / "stopped" / "appended" / "_temporary").mkdir(parents=True)
+    got = jobs.score_feedback_stream(spark, small_dir, work_dir=str(tmp_path / "stopped"))
+    whole = jobs.score_feedback_stream(spark, small_dir, work_dir=str(tmp_path / "whole"))
+    assert got.count() == whole.count() > 0
