@@ -6,8 +6,8 @@ token begins at the least of the hashed ``TOKEN``-byte strings of any window,
 so equal windows have their token at the same place and meet in one bucket.
 Splitters sampled from the texts range-partition the suffixes by their leading
 bytes. Each bucket sorts its suffixes locally by multikey quicksort, eight
-bytes a key, drops those whose leading token no other document shares, and
-compares the windows around the rest.
+bytes a key, drops those whose longest common prefix is too short for a common
+window, and compares the windows around the rest.
 
 Of equal texts only the one with the smallest id is looked into; the others go
 whole. Each block of text first settles its own repeats, so that a passage which
@@ -100,16 +100,35 @@ def _least(group: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(docs, cuts), np.diff(np.concatenate([cuts, [len(group)]])))
 
 
+def common_prefixes(words: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """Bytes that each row shares with the one before it in ``order``, rows given as big-endian words."""
+    shared, equal = np.zeros(max(0, len(order) - 1), np.int64), np.ones(max(0, len(order) - 1), bool)
+    for word in words:
+        differ = word[order][1:] ^ word[order][:-1]
+        shared += equal * sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(56, 0, -8))
+        equal &= differ == 0
+        shared += equal
+    return shared
+
+
 def shared_tokens(pieces: Pieces) -> Pieces:
-    """Sort suffixes from their tokens on and keep those whose token another document has as well."""
-    begin = pieces.start + pieces.token
-    order, group = multikey_groups(pieces.keys(begin, begin + TOKEN, -(-TOKEN // 8)), len(pieces))
-    if not len(order):
+    """Sort suffixes from their tokens on and keep those that may have a window in common with another document.
+
+    The neighbours in this order share the longest prefix. A common window
+    takes as many bytes from the token on as are missing before it.
+    """
+    if not len(pieces):
         return pieces
-    cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    begin = pieces.start + pieces.token
+    words = list(pieces.keys(begin, pieces.start + pieces.length, -(-WINDOW // 8)))
+    order, _ = multikey_groups(iter(words), len(pieces))
+    shared = common_prefixes(words, order)
+    longest = np.maximum(np.concatenate([[0], shared]), np.concatenate([shared, [0]]))
+    cuts = np.flatnonzero(np.concatenate([[True], shared < TOKEN]))
     docs = pieces.doc[order]
     several = np.minimum.reduceat(docs, cuts) != np.maximum.reduceat(docs, cuts)
-    return pieces.take(order[np.repeat(several, np.diff(np.concatenate([cuts, [len(order)]])))])
+    several = np.repeat(several, np.diff(np.concatenate([cuts, [len(order)]])))
+    return pieces.take(order[several & (longest >= WINDOW - pieces.token[order])])
 
 
 def repeated_windows(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
