@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.textbytes import Texts, byte_sums, mix, text_blocks, texts_of
+from feedlens.llm.textbytes import Lookup, Texts, byte_sums, mix, text_blocks, texts_of
 from feedlens.sources.tables import read_table
 
 SPACE = 32
@@ -41,7 +41,7 @@ class Vocabulary:
     pieces: list[bytes]
     log_weights: np.ndarray
     byte_ids: np.ndarray
-    keys: np.ndarray
+    prefixes: Lookup
     ids: np.ndarray
 
     @classmethod
@@ -68,8 +68,7 @@ class Vocabulary:
         flat = texts_of(pa.array(list(known), pa.binary()))
         sums, down = byte_sums(flat.data)
         keys = mix((sums[flat.offsets[1:]] - sums[flat.offsets[:-1]]) * down[flat.offsets[:-1]])
-        order = np.argsort(keys)
-        return cls(pieces, weights, byte_ids, keys[order], np.array(list(known.values()), np.int32)[order])
+        return cls(pieces, weights, byte_ids, Lookup(keys), np.array(list(known.values()), np.int32))
 
     def edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pieces found in ``data`` as (begin, end, id), none beyond the ``ends`` given per byte."""
@@ -78,9 +77,8 @@ class Vocabulary:
         while len(at):
             width += 1
             at = at[at + width <= ends[at]]
-            key = mix((sums[at + width] - sums[at]) * down[at])
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = self.keys[place] == key
+            place = self.prefixes.find(mix((sums[at + width] - sums[at]) * down[at]))
+            hit = place >= 0
             at, ids = at[hit], self.ids[place[hit]]
             whole = ids >= 0
             found.append((at[whole], at[whole] + width, ids[whole]))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.staging import staged
 from feedlens.llm.textbytes import Texts, text_blocks, words_of
 from feedlens.sources.tables import read_table
 
@@ -139,16 +140,17 @@ def _grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int) ->
 def train_secret_filter(labelled: DataFrame, words: DataFrame, max_findings: int = 3000, max_texts: int = 500, trees: int = 25, depth: int = 6) -> SecretFilter:
     """Train from ``labelled`` (value, before, behind, is_secret) and the plain texts of ``words``.
 
-    At most ``max_findings`` findings of either kind are used, and ``max_texts``
-    texts for the statistics of ordinary words.
+    Samples of about ``max_findings`` findings of either kind are used, and of
+    about ``max_texts`` texts for the statistics of ordinary words.
     """
-    known = labelled.where("is_secret is not null and value is not null")
-    order = F.xxhash64("value", "before", "behind")
-    rows = [r for kind in (True, False) for r in known.where(F.col("is_secret") == kind).orderBy(order).limit(max_findings).collect()]
+    known = staged(labelled.where("is_secret is not null and value is not null"), "labelled-findings")
+    shares = {r["is_secret"]: min(1.0, max_findings / r["n"]) for r in known.groupBy("is_secret").agg(F.count("*").alias("n")).collect()}
+    rows = known.sampleBy("is_secret", shares, seed=13).collect()
     y = np.array([r["is_secret"] for r in rows], float)
     if len(set(y)) < 2:
         return SecretFilter()
-    texts = [r["text"] or "" for r in words.select("text").orderBy(F.xxhash64("text")).limit(max_texts).collect()]
+    share = min(1.0, max_texts / max(1, words.count()))
+    texts = [r["text"] or "" for r in words.select("text").sample(share, seed=13).collect()]
     seen = Counter(w.lower() for text in texts for w in WORD.findall(text.encode()))
     pairs = np.ones((256, 256))
     for word, n in seen.items():
