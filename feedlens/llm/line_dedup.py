@@ -2,19 +2,19 @@
 
 A line goes when an earlier one, by document id and line number, has a Jaccard
 similarity of at least the threshold on their sets of words; all lines are
-compared as they come in. Lines with equal sets meet in one aggregation. For the
+compared as they come in. Lines with equal text meet in one aggregation. For the
 rest, an exact set-similarity join: the words of a line are ordered by rarity,
 and only lines that share one of their rarest words, have fitting lengths and
 enough words left after the shared one are compared in full.
 
-Most of a large family of variants already matches the earliest line with the
-same rare word. That is tried first, and only lines without such a match are
-joined with all earlier ones, so the work doesn't grow with the square of the
+Most of a large family of variants already matches the earliest line with one of
+the same rarest words. That is tried first, and only lines without such a match
+are sought among all others, so the work doesn't grow with the square of the
 family.
 
-Everything runs as DataFrame operations. Blank lines stay, null texts stay null,
-and documents without an id keep all lines. Rows that share an id are expected
-to share the text.
+Everything runs as DataFrame operations. Words are compared by 64-bit hashes.
+Blank lines stay, null texts stay null, and documents without an id keep all
+lines. Rows that share an id are expected to share the text.
 """
 
 from __future__ import annotations
@@ -29,12 +29,15 @@ from feedlens.llm.staging import broadcast_if_small, staged
 from feedlens.sources.tables import read_table
 
 # Words are counted by hash in so many slots; a shared slot only makes a word look more common.
-RARITY_SLOTS = 1 << 14
+RARITY_SLOTS = 1 << 18
+# So many of its rarest words lead a line to the earliest line of its family.
+FAMILY_WORDS = 3
 
 
 def line_words(line: Column) -> Column:
-    """The distinct lower-case words of a line, parted by spaces."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), " ")), "")
+    """Hashes of the distinct lower-case words of a line, parted by spaces."""
+    hashes = F.transform(F.split(F.lower(line), " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,11 +53,36 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _rarity(lines: DataFrame) -> Column:
     """How common the words of each hash slot are, from 0 to 127 on a logarithmic scale, as one constant array."""
-    slots = lines.select(F.explode(line_words(F.col("content"))).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).alias("slot")).agg(F.count("*").alias("n"))
+    words = lines.select(F.explode(F.split(F.lower("content"), " ")).alias("word"))
+    slots = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).agg(F.count("*").alias("n"))
     known = {row["slot"]: min(127, int(3 * math.log2(row["n"]))) for row in slots.collect()}
     return F.from_json(F.lit(json.dumps([known.get(slot, 0) for slot in range(RARITY_SLOTS)])), "array<int>")
 
 
+def _by_rarity(lines: DataFrame, common: Column, threshold: float) -> DataFrame:
+    """Per line its number of words, their parity bits and the rarest of them, rarest first: doc, line, size, bits, lead.
+
+    A similar line shares one of the words in ``lead``, however the others differ.
+    """
+    ranked = lambda code: F.shiftleft(F.get(common, code.bitwiseAND(RARITY_SLOTS - 1).cast("int")).cast("long"), 56).bitwiseOR(code.bitwiseAND((1 << 56) - 1))
+    flipped = lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int")))
+    words = lines.select("doc", "line", line_words(F.col("content")).alias("words"))
+    size = F.size("words")
+    lead = F.slice(F.sort_array(F.transform("words", ranked)), 1, _leading(size, threshold))
+    return words.select("doc", "line", size.alias("size"), F.aggregate("words", F.lit(0).cast("long"), flipped).alias("bits"), lead.alias("lead"))
+
+
+def _leading(size: Column, share: float) -> Column:
+    """How many leading words of a line must hold one that is shared, if at least ``share`` of its words are."""
+    return size - F.ceil(size * share - 1e-9).cast("int") + 1
+
+
+def _entries(lines: DataFrame, most: Column, name: str) -> DataFrame:
+    """One row for each of the first ``most`` leading words of each line: word, and the line as struct ``name``."""
+    rest = [c for c in lines.columns if c != "lead"]
+    return lines.select(*rest, F.posexplode(F.slice("lead", 1, most)).alias("place", "word")).select("word", F.struct(*rest, "place").alias(name))
+
+
 def _may_match(a: str, b: str, threshold: float) -> Column:
     """Whether lengths fit, enough words follow the shared one in both lines, and their parity bits differ little enough.
 
@@ -62,7 +90,7 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
     in at least as many words as their bits do.
     """
     size = lambda side: F.col(f"{side}.size")
-    rest = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place")) + 1
+    rest = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place"))
     apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
     fits = F.least(size(a), size(b)) >= threshold * F.greatest(size(a), size(b)) - 1e-9
     enough = rest >= threshold / (1 + threshold) * (size(a) + size(b)) - 1e-9
@@ -85,35 +113,28 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_column: str = "do
     """Lines that an earlier line matches: doc, line (from 0)."""
     docs = docs.select(F.col(id_column).alias("doc"), "text").where("doc is not null and text is not null")
     lines = _lines(docs)
-    words = F.array_sort(line_words(F.col("content")))
-    keyed = staged(lines.select("doc", "line", words.alias("words")).select("doc", "line", F.xxhash64("words").alias("key"), F.hash("words").alias("more")), "line-keys")
+    keyed = staged(lines.select("doc", "line", F.xxhash64("content").alias("key"), F.hash("content").alias("more")), "line-keys")
     firsts = keyed.groupBy("key", "more").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = staged(keyed.join(firsts, ["key", "more"]).where(F.struct("doc", "line") != F.col("first")).select("doc", "line"), "line-copies")
 
     unique = _lines(docs.join(_by_document(copies), "doc", "left")).where(F.col("at").isNull() | ~F.array_contains("at", F.col("line")))
-    common = _rarity(lines)
-
-    def ranked(word: Column) -> Column:
-        code = F.xxhash64(word)
-        return F.shiftleft(F.get(common, F.pmod(code, F.lit(RARITY_SLOTS)).cast("int")).cast("long"), 56).bitwiseOR(code.bitwiseAND((1 << 56) - 1))
-
-    # A similar line shares one of the first words in this order, however the others differ.
-    size = F.size("words")
-    lead = F.slice(F.sort_array(F.transform("words", ranked)), 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)))))
-    prefixes = unique.select("doc", "line", line_words(F.col("content")).alias("words")).select("doc", "line", size.alias("size"), bits.alias("bits"), F.posexplode(lead).alias("place", "word"))
-    prefixes = staged(prefixes.withColumn("place", F.col("place") + 1), "rare-words")
-    earliest = prefixes.groupBy("word").agg(F.min(F.struct("doc", "line", "size", "bits", "place")).alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = staged(prefixes.join(earliest, "word").select("word", F.struct("doc", "line", "size", "bits", "place").alias("a"), "b"), "shared-words")
-
+    ranked = staged(_by_rarity(unique, _rarity(lines), threshold), "rare-words")
     place = lambda side: F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line"))
-    tried = shared.where((place("a") > place("b")) & _may_match("a", "b", threshold)).select(place("a").alias("later"), place("b").alias("earlier"))
-    matched = _similar(tried, docs, threshold)
-    left = shared.select("word", "a").join(matched, (F.col("a.doc") == matched["doc"]) & (F.col("a.line") == matched["line"]), "left_anti")
-    others = shared.select("word", F.col("a").alias("b"))
-    rest = left.join(others, "word").where((place("a") > place("b")) & _may_match("a", "b", threshold)).select(place("a").alias("later"), place("b").alias("earlier"))
-    gone = matched.union(_similar(rest, docs, threshold)).distinct()
-    return copies.union(gone)
+
+    family = _entries(ranked, F.lit(FAMILY_WORDS), "a")
+    earliest = family.groupBy("word").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    tried = family.join(earliest, "word").where((place("a") > place("b")) & _may_match("a", "b", threshold))
+    matched = _similar(tried.select(place("a").alias("later"), place("b").alias("earlier")), docs, threshold)
+
+    # The shorter line of a pair shares more of its words, so fewer of them need to be looked up.
+    known = ranked.join(broadcast_if_small(matched.withColumn("known", F.lit(True))), ["doc", "line"], "left")
+    short = _entries(known, _leading(F.col("size"), 2 * threshold / (1 + threshold)), "a")
+    long = _entries(known, F.size("lead"), "b")
+    ordered = F.struct("a.size", "a.doc", "a.line") < F.struct("b.size", "b.doc", "b.line")
+    later_known = F.when(place("a") > place("b"), F.col("a.known")).otherwise(F.col("b.known"))
+    rest = short.join(long, "word").where(ordered & _may_match("a", "b", threshold) & later_known.isNull())
+    gone = _similar(rest.select(F.greatest(place("a"), place("b")).alias("later"), F.least(place("a"), place("b")).alias("earlier")), docs, threshold)
+    return copies.union(matched).union(gone)
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id") -> DataFrame:
