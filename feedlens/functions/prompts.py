@@ -23,11 +23,11 @@ _types = ", ".join(f'"{t}"' for t in SENTIMENT_TYPES)
 _aspects = ", ".join(f'"{a}"' for a in ASPECTS)
 # %1$s is the chatbot's message, %2$s the user's comment (format_string).
 PROMPT_TEMPLATE = (
-    "Classify the feedback a user left on a chatbot reply.\n"
-    "Reply with a JSON object holding exactly these keys:\n"
-    '- "sentiment_score": an integer from -2 (very negative) to 2 (very positive)\n'
-    f'- "sentiment_type": one of [{_types}]\n'
-    f'- "aspect": one of [{_aspects}]\n'
+    "A chatbot's user commented on one of its answers. Label that comment.\n"
+    "Give a JSON object with these three fields only:\n"
+    '- "sentiment_score": how pleased the user is, as a whole number; -2 is the worst, 0 undecided, 2 the best\n'
+    f'- "sentiment_type": what kind of comment it is, out of [{_types}]\n'
+    f'- "aspect": what it is mostly about, out of [{_aspects}]\n'
     "\n"
     "Chatbot reply:\n%1$s\n"
     "\n"
@@ -53,3 +53,9 @@ def request_json(prompt: Column, model: str = DEFAULT_MODEL, max_tokens: int = M
             F.lit(max_tokens).alias("max_tokens"),
         )
     )
+
+
+def chat_example(system_message: str | Column, user_comment: str | Column, labels: Column) -> Column:
+    """A training example as one line of JSON: instruction, prompt, and ``labels`` (a struct) as the answer."""
+    turns = [("system", F.lit(SYSTEM_INSTRUCTION)), ("user", render_prompt(system_message, user_comment)), ("assistant", F.to_json(labels))]
+    return F.to_json(F.struct(F.array(*[F.struct(F.lit(role).alias("role"), content.alias("content")) for role, content in turns]).alias("messages")))

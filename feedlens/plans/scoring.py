@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.keywords import sql_case
-from feedlens.functions.prompts import DEFAULT_MODEL
-from feedlens.functions.replies import STATUS_NO_RESPONSE, STATUS_OK, with_parsed_reply
-from feedlens.functions.text import pair_id
+from feedlens.functions.prompts import DEFAULT_MODEL, chat_example
+from feedlens.functions.replies import STATUS_NO_RESPONSE, STATUS_OK, label_in_domain, with_parsed_reply
+from feedlens.functions.text import pair_id, text_or_empty
 from feedlens.operators import unify
 from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
 from feedlens.operators.dedup import compact_output, keep_latest
@@ -395,3 +395,27 @@ def export_scored_feedback_csv(spark: SparkSession, tables_dir: str) -> DataFram
     """Export the scored output as CSV and read it back; equal to the table row for row."""
     work = _work(spark, "export-csv")
     return export_csv(Tables(spark, tables_dir).output, f"{work}/feedback_sentiment_output.csv")
+
+
+def finetuning_examples(scored: DataFrame) -> DataFrame:
+    """One chat example per distinct pair of texts, with the labels it was given last.
+
+    Rows with a label outside its domain are left out. Equal times are settled
+    by the larger score, then by the later type and aspect.
+    """
+    labels = ["sentiment_score", "sentiment_type", "aspect"]
+    texts = [text_or_empty(c).alias(c) for c in ("system_message", "user_comment")]
+    last = scored.where(label_in_domain(*[F.col(c) for c in labels])).groupBy(*texts).agg(F.max(F.struct("llm_timestamp", *labels)).alias("last"))
+    rows = last.select("system_message", "user_comment", *[f"last.{c}" for c in labels])
+    return rows.withColumn("example", chat_example("system_message", "user_comment", F.struct(*labels)))
+
+
+def export_finetuning_data(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+    """Write labelled feedback as JSON lines for fine-tuning a chat model, and return the examples.
+
+    The lines replace those at ``export_path`` once all are written; without a
+    path they go below the checkpoint folder.
+    """
+    examples, _ = _stage(finetuning_examples(compact_output(Tables(spark, tables_dir).output)), _work(spark, "finetuning-examples"))
+    sinks.replace_table(examples.select("example"), export_path or f"{_work(spark, 'finetuning-export')}/examples", fmt="text")
+    return examples

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import sys
 
@@ -328,3 +329,26 @@ def test_times_may_have_any_number_of_fraction_digits(spark):
     times = spark.createDataFrame([("2025-01-02T03:04:05.1234567891Z",), ("2025-01-02T03:04:05Z\n",)], "t string")
     got = [r[0] for r in times.select(parse_time(F.col("t")).cast("string")).collect()]
     assert got == ["2025-01-02 03:04:05.123456", None]
+
+
+def test_finetuning_examples_keep_texts_and_the_last_valid_label(spark):
+    # Texts and labels made up for the test.
+    bot, comment = 'Say "hi"\n\\n %s', "great 🙂\r\n%1$s"
+    day = lambda n: dt.datetime(2025, 1, n)
+    rows = [
+        (bot, comment, 1, "compliment", "praise", day(1)),
+        (bot, comment, 2, "compliment", "praise", day(2)),
+        (bot, comment, 1, "neutral", "praise", day(2)),
+        (bot, comment, 7, "compliment", "praise", day(3)),
+        (None, "slow", -1, "complaint", "speed_or_timing", None),
+        ("", "slow", -2, "complaint", "speed_or_timing", None),
+    ]
+    schema = "system_message string, user_comment string, sentiment_score long, sentiment_type string, aspect string, llm_timestamp timestamp"
+    got = {tuple(r)[:2]: r for r in scoring.finetuning_examples(spark.createDataFrame(rows, schema)).collect()}
+    assert {k: tuple(r)[2:5] for k, r in got.items()} == {(bot, comment): (2, "compliment", "praise"), ("", "slow"): (-1, "complaint", "speed_or_timing")}
+    for (bot_text, user_text), row in got.items():
+        assert "\n" not in row.example
+        system, user, answer = json.loads(row.example)["messages"]
+        assert [t["role"] for t in (system, user, answer)] == ["system", "user", "assistant"]
+        assert bot_text in user["content"] and user_text in user["content"]
+        assert json.loads(answer["content"]) == {"sentiment_score": row.sentiment_score, "sentiment_type": row.sentiment_type, "aspect": row.aspect}
