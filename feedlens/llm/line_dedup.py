@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ RARITY_SLOTS = 1 << 18
 FAMILY_WORDS = 3
 
 
+@contextmanager
+def _plain_case_mapping(spark: SparkSession) -> Iterator[None]:
+    """Let ``lower`` use Java's case mapping: Spark's default one spends a minute on tables in every new JVM."""
+    setting = "spark.sql.icu.caseMappings.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def line_words(line: Column) -> Column:
     """Hashes of the distinct lower-case words of a line, parted by spaces."""
     hashes = F.transform(F.split(F.lower(line), " "), lambda word: F.xxhash64(word))
@@ -111,6 +125,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """Lines that an earlier line matches: doc, line (from 0)."""
+    with _plain_case_mapping(docs.sparkSession):
+        return _repeated_lines(docs, threshold, id_column)
+
+
+def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("doc"), "text").where("doc is not null and text is not null")
     lines = _lines(docs)
     keyed = staged(lines.select("doc", "line", F.xxhash64("content").alias("key"), F.hash("content").alias("more")), "line-keys")
