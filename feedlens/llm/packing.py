@@ -10,7 +10,7 @@ Lengths are whole numbers up to the capacity, so pieces sorted by length, and
 gaps sorted by size, are runs of equal values. A round therefore matches runs,
 of which there are at most ``capacity``, whatever the number of documents; the
 resulting placements are a small table by length and rank. Every piece then
-finds its own place in it in parallel. Ranks are counted within salted parts of
+finds its own place in it in parallel, and takes its token ids there. Ranks are counted within salted parts of
 a length, since one length may hold a large share of all rows.
 
 A null or empty text is one end token. Repeated rows are packed each.
@@ -35,7 +35,7 @@ from feedlens.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-PART_ROWS = 100_000
+PART_TOKENS = 8_000_000
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[int, tiktoken.Encoding] = {}
@@ -51,25 +51,26 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
-    """Tokenize documents and cut those beyond ``capacity``: one row per piece with its start, length and CRC-32 of its ids."""
+    """Tokenize documents and cut those beyond ``capacity``: one row per piece with its start, length and token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks).encode_ordinary
         for batch in batches:
-            rows, found = [], []
+            rows, found, flat = [], [], array("i")
             for row, text in enumerate(batch.column(1)):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("i", encode(text.as_py() or ""))
                 ids.append(END_ID)
                 first = len(ids) % capacity or capacity
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
-                    part = ids[start : start + capacity] if piece else ids[:first]
                     rows.append(row)
-                    found.append((piece, start, len(part), zlib.crc32(part.tobytes())))
-            piece, start, length, crc = np.array(found, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))], names=["id", "piece", "start", "length", "ids_crc32"])
+                    found.append((piece, start, capacity if piece else first))
+                flat += ids
+            piece, start, length = np.array(found, np.int64).reshape(-1, 3).T
+            tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(np.frombuffer(flat, np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), tokens], names=["id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), "text")
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids array<int>")
 
 
 def match_runs(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
@@ -105,43 +106,45 @@ def match_runs(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     return np.array(placed, np.int64).reshape(-1, 5)
 
 
-def _place(placed: np.ndarray):
-    shift = np.int64(1 << 48)
-    placed = placed[np.lexsort((placed[:, 1], placed[:, 0]))]
-    keys = placed[:, 0] * shift + placed[:, 1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            own = placed[np.searchsorted(keys, length * shift + rank, "right") - 1]
-            columns = [*batch.columns[:-1], pa.array(own[:, 3] + rank - own[:, 1]), pa.array(own[:, 4])]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "sequence_id", "offset"])
-
-    return run
-
-
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give each row of ``pieces`` (id, piece, start, length, ids_crc32) a sequence and its offset there."""
+    """Give each row of ``pieces`` (id, piece, start, length, ids) a sequence and its offset there."""
     pieces = staged(pieces, "token-pieces")
     runs = pieces.groupBy("length").agg(F.count("*").alias("n")).collect()  # at most ``capacity`` rows
-    parts = max(1, -(-sum(r["n"] for r in runs) // PART_ROWS))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(parts)))
+    parts = max(1, -(-sum(r["n"] * r["length"] for r in runs) // PART_TOKENS))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece", "ids"), F.lit(parts)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy("length", "part").agg(F.count("*").alias("n")).select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "part").orderBy("id", "piece", "ids_crc32")
+    within = Window.partitionBy("length", "part").orderBy("id", "piece", "ids")
     ranked = dealt.withColumn("place", F.row_number().over(within) - 1).join(sizes, ["length", "part"])
     ranked = ranked.select(*pieces.columns, (F.col("place") + F.col("before")).cast("long").alias("rank"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(_place(match_runs({r["length"]: r["n"] for r in runs}, capacity)), f"{schema}, sequence_id long, offset long")
+    # Few runs per length, looked up in place: token ids need not move again.
+    placed = match_runs({r["length"]: r["n"] for r in runs}, capacity).tolist()
+    table = F.broadcast(pieces.sparkSession.createDataFrame(placed, "run_length long, first long, n long, sequence long, offset long"))
+    own = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("first") + F.col("n"))
+    return ranked.join(table, own).select(*pieces.columns, (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
-    """Tokenize and pack ``docs``; ``ranks_path`` names the rank file of a byte-level vocabulary, by default the one in ``TOKENIZER_DIR``."""
+    """Tokenize and pack ``docs``: each piece with its token ids, its sequence and its offset there.
+
+    ``ranks_path`` names the rank file of a byte-level vocabulary, by default the one in ``TOKENIZER_DIR``.
+    """
     with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     return pack(token_pieces(docs, ranks, capacity, id_column), capacity).withColumnRenamed("id", id_column)
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        ids = batch.column(at)
+        cuts, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+        crc = pa.array([zlib.crc32(flat[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+        yield batch.set_column(at, "ids_crc32", crc)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place every document in training sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """Place every document in training sequences of 2,048 tokens; the CRC-32 of its ids stands for each piece."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"))
+    kinds = {f.name: f.dataType.simpleString() for f in packed.schema}
+    return packed.mapInArrow(_digests, ", ".join("ids_crc32 long" if name == "ids" else f"{name} {kind}" for name, kind in kinds.items()))
