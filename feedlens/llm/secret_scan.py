@@ -1,7 +1,8 @@
 """Finds credentials in text and removes false positives with a random forest.
 
-Every unbroken string of ``LEAST`` or more token characters is a finding. The
-forest judges it by its length, how its characters follow each other compared
+Every unbroken string of ``LEAST`` or more token characters is a finding, and so
+is the whole quoted value after a name such as ``password``, of any length and
+with any characters. The forest judges it by its length, how its characters follow each other compared
 with ordinary words, how much of it is made of dictionary words, signs of a
 path or address, and the words next to it. It is trained from labelled findings.
 Where no reviewed findings exist, ``labelled_findings`` takes those from the
@@ -34,16 +35,36 @@ BEFORE, BEHIND = 48, 12
 DECISION = 0.5
 REDACTED = "[secret]"
 OUTSIDE = np.array([not (chr(b).isalnum() and b < 128 or chr(b) in "_-+/=") for b in range(256)])
-ASSIGNED = re.compile(rb"\b([a-z_]*(?:token|secret|password|passwd|pwd|api_?key|credential)[a-z_]*)\s*[=:]\s*[\"']$", re.IGNORECASE)
+ASSIGNED = re.compile(rb"\b([a-z_]*(?:token|secret|password|passwd|pwd|api_?key|credential)[a-z_]*)[\"']?\s*[=:]\s*[\"']$", re.IGNORECASE)
+OPENED = re.compile(rb"[=:]\s*[\"']")
+# What follows an opening quote up to the closing one, on the same line.
+QUOTED = {quote: re.compile(rb"(?:\\[^\r\n]|[^\\\r\n%c])+(?=%c)" % (quote, quote)) for quote in b"\"'"}
 WORD = re.compile(rb"[A-Za-z]{2,}")
 CLASS = np.array([0 if chr(b).islower() else 1 if chr(b).isupper() else 2 if chr(b).isdigit() else 3 for b in range(128)] + [3] * 128)
 
 
+def assigned_values(texts: Texts) -> Iterator[tuple[int, int]]:
+    """First and last byte of the quoted values that are assigned to the name of a credential."""
+    data, done = texts.data.tobytes(), 0
+    for opened in OPENED.finditer(data):
+        text = int(np.searchsorted(texts.offsets, opened.start(), "right")) - 1
+        low, high, start = int(texts.offsets[text]), int(texts.offsets[text + 1]), opened.end()
+        if done <= opened.start() and start < high and ASSIGNED.search(data[max(low, start - BEFORE) : start]):
+            if value := QUOTED[data[start - 1]].match(data, start, high):
+                done = value.end()
+                yield value.span()
+
+
 def findings(texts: Texts) -> Iterator[tuple[int, int, int, bytes, bytes, bytes]]:
-    """Long unbroken strings: text, first and last byte in it, the string, and the bytes around it."""
+    """Long unbroken strings and assigned values: text, first and last byte in it, the string, and the bytes around it.
+
+    They come in order. A string within an assigned value follows that value.
+    """
     words = words_of(texts, OUTSIDE)
-    for i in np.flatnonzero(words.ends - words.starts >= LEAST):
-        text, start, end = int(words.text[i]), int(words.starts[i]), int(words.ends[i])
+    long = words.ends - words.starts >= LEAST
+    spans = {*zip(words.starts[long].tolist(), words.ends[long].tolist()), *assigned_values(texts)}
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        text = int(np.searchsorted(texts.offsets, start, "right")) - 1
         low, high = int(texts.offsets[text]), int(texts.offsets[text + 1])
         around = texts.data[max(low, start - BEFORE) : start].tobytes(), texts.data[end : min(high, end + BEHIND)].tobytes()
         yield text, start - low, end - low, texts.data[start:end].tobytes(), *around
@@ -54,8 +75,11 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(batches):
-            rows = []
-            for *_, value, before, behind in findings(texts):
+            rows, last = [], (-1, 0)
+            for text, _, end, value, before, behind in findings(texts):
+                if (text, end) <= last:  # part of an assigned value
+                    continue
+                last = text, end
                 assigned = bool(ASSIGNED.search(before)) and behind[:1] in (b'"', b"'")
                 if assigned or not re.search(rb"[=:\"'@/]\s*$", before):
                     rows.append((value, before, behind, assigned))
@@ -78,12 +102,13 @@ class SecretFilter:
     def features(self, value: bytes, before: bytes, behind: bytes) -> list[float]:
         codes = np.frombuffer(value, np.uint8)
         kinds = CLASS[codes]
+        pairs = self.transitions[codes[:-1], codes[1:]]
         near = [self.neighbours.get(w.lower(), self.usual) for w in WORD.findall(before)[-2:]]
         return [
             len(value),
-            self.transitions[codes[:-1], codes[1:]].mean(),
+            pairs.mean() if len(pairs) else 0.0,
             self.covered(value.lower()),
-            (kinds[1:] != kinds[:-1]).mean(),
+            (kinds[1:] != kinds[:-1]).mean() if len(pairs) else 0.0,
             (kinds == 2).mean(),
             len(set(value)) / len(value),
             value.count(b"/") + before.endswith((b"/", b".", b"@")) + behind.startswith((b"/", b".", b"@")),
@@ -174,7 +199,12 @@ def _judged(texts: Texts, model: SecretFilter) -> list[tuple[int, int, int, floa
     if not found or not model.trees:
         return []
     scores = model.score(np.array([model.features(*row[3:]) for row in found]))
-    return [(*row[:3], float(score)) for row, score in zip(found, scores) if score >= DECISION]
+    judged, last = [], (-1, 0)
+    for (text, start, end, *_), score in zip(found, scores):
+        if score >= DECISION and (text, end) > last:
+            judged.append((text, start, end, float(score)))
+            last = text, end
+    return judged
 
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, id_column: str = "doc_id") -> DataFrame:
