@@ -31,7 +31,6 @@ from feedlens.sources.tables import read_table
 COORDINATES = 128
 DEPTH = 3
 LEAF_ROWS = 2000
-PIVOTS = 32
 BLOCK_SETS = 500
 
 
@@ -149,17 +148,18 @@ def _leaf_links(threshold: float):
 def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) that connect all sets likely to be similar.
 
-    A leaf beyond ``LEAF_ROWS`` is dealt over several tasks, each of which also
-    gets the leaf's sampled pivots, so that its parts stay connected.
+    A leaf beyond ``LEAF_ROWS`` is cut into parts, and every two of them are
+    compared in a task of their own, so that all its sets meet.
     """
     rows = sets.select("id", F.explode("leaves").alias("leaf"))
     counts = rows.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / LEAF_ROWS).cast("int")
-    pivot = F.pmod(F.xxhash64("id", "leaf"), F.col("n")) < PIVOTS
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
     shared = (
         rows.join(counts, "leaf")
-        .withColumn("part", F.explode(F.when((parts > 1) & pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))))
-        .select("id", F.xxhash64("leaf", "part").alias("leaf"))
+        .select("id", "leaf", parts.alias("parts"), own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        .where("parts = 1 or own <> other")
+        .select("id", F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"))
     )
     full = shared.join(sets.select("id", "sketch"), "id")
     return full.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(_leaf_links(threshold), "a long, b long").distinct()
