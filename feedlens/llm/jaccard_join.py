@@ -32,6 +32,8 @@ COORDINATES = 128
 DEPTH = 3
 LEAF_ROWS = 2000
 BLOCK_SETS = 500
+#: Sketches and trees take memory by rows, however short the texts.
+SKETCH_ROWS = 1000
 
 
 def trees_for(recall: float) -> int:
@@ -94,7 +96,7 @@ def shingle_sets(docs: DataFrame, trees: int, threshold: float) -> DataFrame:
     """Per document (id, text): a 128-bit key of its shingle set, the set's size, a short sketch and its leaves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, most_rows=SKETCH_ROWS):
             n = len(texts)
             sets, owner = _distinct(*shingles_of(words_of(texts, SPACES, LOWER), n))
             size = np.bincount(owner, minlength=n)

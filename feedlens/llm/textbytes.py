@@ -88,15 +88,15 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(raw, at - at[0])
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least and ``BLOCK_ROWS`` at most."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, most_rows: int = BLOCK_ROWS) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least and ``most_rows`` at most."""
     for batch in batches:
         i = batch.schema.get_field_index(column)
         offsets = texts_of(batch.column(i)).offsets
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
-            stop = min(stop, start + BLOCK_ROWS)
+            stop = min(stop, start + most_rows)
             piece = batch.slice(start, stop - start)
             yield piece, texts_of(piece.column(i))
             start = stop
