@@ -7,6 +7,9 @@ work folder in the shared checkpoint location. Staging cuts the lineage, so the
 once per request even though its replies feed several outputs, and a job
 that appends to the very table it selected from still returns the rows it
 appended.
+
+A run that appends keeps its rejects and a one-row report beside the table, and
+adds its rows only when both are written (see ``sources.sinks``).
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.keywords import sql_case
 from feedlens.functions.prompts import DEFAULT_MODEL, chat_example
-from feedlens.functions.replies import STATUS_NO_RESPONSE, STATUS_OK, label_in_domain, with_parsed_reply
+from feedlens.functions.replies import REJECT_STATUSES, STATUS_NO_RESPONSE, STATUS_OK, label_in_domain, with_parsed_reply
 from feedlens.functions.text import pair_id, text_or_empty
 from feedlens.operators import unify
-from feedlens.operators.classify import KeywordClassifier, build_request_frame, classify
+from feedlens.operators.classify import KeywordClassifier, RecordedAnswers, build_request_frame, classify, classify_durably
 from feedlens.operators.dedup import compact_output, keep_latest
 from feedlens.operators.filters import drop_blank_messages, project_scored, require_both_texts, usable_reply
 from feedlens.operators.incremental import absent, key_match, unscored
@@ -55,6 +58,13 @@ WHERE system_message IS NOT NULL AND regexp_matches(system_message, '{SQL_VISIBL
 EXPORT_SCORED_FEEDBACK_CSV_SQL = "SELECT * FROM feedback_sentiment_output"
 
 
+SUMMARY_SCHEMA = (
+    "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long, llm_timestamp timestamp, "
+    "no_response long, bad_json long, missing_keys long, failed long, retried long"
+)
+REPORT_COLUMNS = ["llm_timestamp", "rows_selected", "rows_scored", *REJECT_STATUSES, "failed", "retried"]
+
+
 def utc_run_time(at: dt.datetime | None = None) -> dt.datetime:
     """The run's scoring time, one value for every row of the run (UTC)."""
     at = at or dt.datetime.now(dt.timezone.utc)
@@ -94,8 +104,9 @@ def score_rows(
     model: str = DEFAULT_MODEL,
     attempts: int = 3,
     delay: float = 2.0,
-    partitions: int | None = None,
     keep: list[str] | None = None,
+    reply_log: str | None = None,
+    **calls,
 ) -> ScoringResult:
     """Classify staged ``rows`` and split them into scored rows and rejects.
 
@@ -103,8 +114,11 @@ def score_rows(
     selection is fixed. Scored rows carry the eight carried columns, the
     three labels and, with ``with_time``, ``llm_timestamp`` = run time. With
     ``strict`` a parsed label outside its domain is rejected too. ``keep``
-    names extra columns of ``rows`` to carry into both outputs.
+    names extra columns of ``rows`` to carry into both outputs. With a
+    ``reply_log`` replies are saved there as they come, and a run started again
+    asks nothing twice. ``calls`` are further options of ``classify``.
     """
+    run_time = utc_run_time(run_time)
     spark = rows.sparkSession
     classifier = classifier or KeywordClassifier()
     keep = keep or []
@@ -113,10 +127,9 @@ def score_rows(
     requests = build_request_frame(rows, model, dedupe)
     # Raw replies and their verdicts are staged together: the classifier runs
     # once per request and each reply is parsed once, however often it is joined.
-    replies, calls = _stage(
-        with_parsed_reply(classify(requests, classifier, attempts, delay, partitions), "reply", style, "p"),
-        f"{work_dir}/replies",
-    )
+    calls |= {"attempts": attempts, "delay": delay}
+    raw = classify_durably(requests, classifier, reply_log, **calls) if reply_log else classify(requests, classifier, **calls)
+    replies, n_calls = _stage(with_parsed_reply(raw, "reply", style, "p"), f"{work_dir}/replies")
     judged = replies.select("request_id", F.col("reply").alias("raw_reply"), "attempts", "error", "p")
     rid = F.col("_row_id") if not dedupe else pair_id("system_message", "user_comment")
     joined = rows.withColumn("request_id", rid).join(judged, "request_id", "left")
@@ -127,13 +140,19 @@ def score_rows(
         joined,
         [*CARRIED_COLUMNS, *keep, F.coalesce("p.status", F.lit(STATUS_NO_RESPONSE)).alias("status"), F.coalesce("p.in_domain", F.lit(False)).alias("in_domain"), "raw_reply", "attempts", "error", outcome],
         "p",
-        utc_run_time(run_time) if with_time else None,
+        run_time if with_time else None,
     )
     observation = Observation()
-    labelled.observe(
-        observation, F.count_if(F.col("outcome") == "scored").alias("scored"), F.count_if(F.col("outcome") == "rejected").alias("rejected")
-    ).write.mode("overwrite").partitionBy("outcome").parquet(f"{work_dir}/judged")
-    n_scored, n_rejected = int(observation.get["scored"]), int(observation.get["rejected"])
+    rejected = F.col("outcome") == "rejected"
+    counts = {
+        "scored": F.col("outcome") == "scored",
+        "rejected": rejected,
+        **{status: rejected & (F.col("status") == status) for status in REJECT_STATUSES},
+        "failed": F.col("raw_reply").isNull(),
+        "retried": F.col("attempts") > 1,
+    }
+    labelled.observe(observation, *[F.count_if(when).alias(name) for name, when in counts.items()]).write.mode("overwrite").partitionBy("outcome").parquet(f"{work_dir}/judged")
+    counted = {name: int(observation.get[name]) for name in counts}
     judged_rows = spark.read.schema(labelled.schema).parquet(f"{work_dir}/judged")
     scored = judged_rows.where(F.col("outcome") == "scored").select(
         *CARRIED_COLUMNS, "sentiment_score", "sentiment_type", "aspect", *(["llm_timestamp"] if with_time else []), *keep
@@ -141,11 +160,15 @@ def score_rows(
     rejected = judged_rows.where(F.col("outcome") == "rejected").select(
         *CARRIED_COLUMNS, "status", "in_domain", "raw_reply", "attempts", "error", *keep
     )
-    summary = spark.createDataFrame(
-        [(n_scored + n_rejected, n_scored, n_rejected, calls)],
-        "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long",
-    )
-    return ScoringResult(scored, rejected, replies, summary, n_scored)
+    return ScoringResult(scored, rejected, replies, _summary(spark, run_time, n_calls, counted), counted["scored"])
+
+
+def _summary(spark: SparkSession, run_time: dt.datetime, calls: int = 0, counted: dict[str, int] | None = None) -> DataFrame:
+    """One row of counts about a run, all 0 if nothing was counted."""
+    counted = counted or {}
+    of = lambda name: counted.get(name, 0)
+    row = (of("scored") + of("rejected"), of("scored"), of("rejected"), calls, run_time, *map(of, [*REJECT_STATUSES, "failed", "retried"]))
+    return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
 
 def score_incremental(
@@ -162,17 +185,21 @@ def score_incremental(
 
     ``append_path`` is usually the folder ``existing_output`` was read from;
     that is safe because the selection is staged before anything is written.
-    Nothing is written when nothing is new or nothing scores.
+    Nothing is appended when nothing is new or nothing scores. ``work_dir``
+    keeps the report and the rejects, and what is left to append after a stop.
     """
     spark = unified.sparkSession
+    run_time = utc_run_time(run_time)
     selected, n_selected = _stage(unscored(unified, existing_output, null_safe=null_safe), f"{work_dir}/selected")
-    if n_selected == 0:
+    if n_selected:
+        result = score_rows(selected, work_dir, classifier, run_time, **options)
+    else:
         empty = spark.createDataFrame([], OUTPUT_SCHEMA)
-        summary = spark.createDataFrame([(0, 0, 0, 0)], "rows_selected long, rows_scored long, rows_rejected long, classifier_calls long")
-        return ScoringResult(empty, empty, empty, summary)
-    result = score_rows(selected, work_dir, classifier, run_time, **options)
+        result = ScoringResult(empty, empty, empty, _summary(spark, run_time))
     if result.rows_scored:
-        sinks.append_results(result.scored.select(*OUTPUT_COLUMNS), append_path)
+        result.scored.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outgoing")
+    result.summary.write.mode("overwrite").parquet(f"{work_dir}/report")
+    sinks.publish_run(spark, work_dir, append_path)
     return result
 
 
@@ -180,18 +207,48 @@ def _work(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def score_new_feedback(spark: SparkSession, tables_dir: str, classifier=None, run_time: dt.datetime | None = None) -> DataFrame:
-    """Weekly job: label unified rows whose key is not in the output table yet and append them.
+def _scored_so_far(t: Tables, output_path: str | None) -> DataFrame:
+    """The folder's output table and what earlier runs appended at ``output_path``, stopped runs finished first."""
+    if output_path is None:
+        return t.output
+    sinks.finish_runs(t.spark, output_path)
+    if not sinks.path_exists(t.spark, output_path) or output_path.rstrip("/") == table_path(t.base, "feedback_sentiment_output"):
+        return t.output
+    return t.output.select(*OUTPUT_COLUMNS).unionByName(t.spark.read.schema(OUTPUT_SCHEMA).parquet(output_path))
+
+
+def score_new(t: Tables, output_path: str | None, classifier=None, run_time: dt.datetime | None = None, **options) -> ScoringResult:
+    """One weekly run: score the unified rows that neither the output table nor ``output_path`` holds, and append them there."""
+    run_time = utc_run_time(run_time)
+    existing = _scored_so_far(t, output_path)
+    output_path = output_path or f"{_work(t.spark, 'scored-feedback')}/output"
+    return score_incremental(unify.unified_feedback(t), existing, output_path, sinks.run_folder(output_path, run_time), classifier, run_time, **options)
+
 
-    The given output table is read as it stands; the new rows are appended
-    to a table in the work folder and returned.
+def score_new_feedback(spark: SparkSession, tables_dir: str, classifier=None, run_time: dt.datetime | None = None, output_path: str | None = None) -> DataFrame:
+    """Weekly job: label unified rows whose key is not in the output table yet, append them, and return them.
+
+    They go to ``output_path``, by default a new table below the checkpoint
+    folder; name the output table itself to add to it.
+    """
+    return score_new(Tables(spark, tables_dir), output_path, classifier, run_time, delay=0.0).scored.select(*OUTPUT_COLUMNS)
+
+
+def report_weekly_run(spark: SparkSession, tables_dir: str, classifier=None, run_time: dt.datetime | None = None, output_path: str | None = None, **options) -> DataFrame:
+    """Run the weekly scoring with a hosted model and return its report: rows selected, scored and rejected by reason.
+
+    Without a ``classifier`` the answers recorded in ``hosted_replies`` stand in
+    for the model. Reports of all runs stay beside the output (``run_reports``).
     """
     t = Tables(spark, tables_dir)
-    work = _work(spark, "score-new-feedback")
-    result = score_incremental(
-        unify.unified_feedback(t), t.output, f"{work}/appended", work, classifier, run_time, null_safe=False, delay=0.0
-    )
-    return result.scored.select(*OUTPUT_COLUMNS)
+    return score_new(t, output_path, classifier or RecordedAnswers(t.read("hosted_replies")), run_time, **options).summary.select(*REPORT_COLUMNS)
+
+
+def run_reports(spark: SparkSession, output_path: str) -> DataFrame:
+    """The report of every completed run that appended to ``output_path``."""
+    done = [f"{f}/report" for f in sinks.run_folders(spark, output_path) if sinks.path_exists(spark, f"{f}/report/_SUCCESS")]
+    reports = spark.read.schema(SUMMARY_SCHEMA).parquet(*done) if done else spark.createDataFrame([], SUMMARY_SCHEMA)
+    return reports.select(*REPORT_COLUMNS)
 
 
 def upsert_results(new_rows: DataFrame, existing: DataFrame | None, path: str) -> DataFrame:
@@ -248,13 +305,19 @@ def score_file(
     return upsert_results(result.scored, existing_output, output_path), summary
 
 
-def score_feedback_file(spark: SparkSession, tables_dir: str, classifier=None, run_time: dt.datetime | None = None) -> DataFrame:
-    """Label the whole feedback export and upsert it into (a copy of) the output table."""
+def score_feedback_file(spark: SparkSession, tables_dir: str, classifier=None, run_time: dt.datetime | None = None, output_path: str | None = None) -> DataFrame:
+    """Label the whole feedback export, upsert it into the output table, and return that.
+
+    The new version is written to ``output_path``, by default below the
+    checkpoint folder; a table already there is the one that is updated. The
+    run's report lies beside it.
+    """
     t = Tables(spark, tables_dir)
     work = _work(spark, "score-feedback-file")
-    table, _ = score_file(
-        spark, table_path(tables_dir, "feedback_export"), f"{work}/output", t.output, work, classifier, run_time, delay=0.0
-    )
+    existing = spark.read.schema(OUTPUT_SCHEMA).parquet(output_path) if output_path and sinks.path_exists(spark, output_path) else t.output
+    output_path = output_path or f"{work}/output"
+    table, summary = score_file(spark, table_path(tables_dir, "feedback_export"), output_path, existing, work, classifier, run_time, delay=0.0)
+    summary.write.parquet(f"{sinks.run_folder(output_path, utc_run_time(run_time))}/report")
     return table.select(*OUTPUT_COLUMNS)
 
 
@@ -330,11 +393,12 @@ def resume_from_replies(
     return staged
 
 
-def resume_interrupted_scoring(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Append rows whose newest staged reply is valid and whose key is not yet scored."""
+def resume_interrupted_scoring(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None, output_path: str | None = None) -> DataFrame:
+    """Append rows whose newest staged reply is valid and whose key is not yet scored, at ``output_path`` as ``score_new_feedback`` does."""
     t = Tables(spark, tables_dir)
+    existing = _scored_so_far(t, output_path)
     work = _work(spark, "resume-scoring")
-    return resume_from_replies(unify.unified_feedback(t), t.replies, t.output, f"{work}/appended", work, run_time)
+    return resume_from_replies(unify.unified_feedback(t), t.replies, existing, output_path or f"{work}/appended", work, run_time)
 
 
 def compact_table(df: DataFrame, path: str) -> DataFrame:
@@ -350,21 +414,19 @@ def compact_sentiment_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_feedback_hosted(spark: SparkSession, tables_dir: str, classifier=None, attempts: int = 3, delay: float = 2.0) -> DataFrame:
-    """Label each unified row through the classifier prompt, three attempts per
-    request with a fixed wait after failures; returns replies and parsed labels.
+    """Label each unified row with a hosted model, up to three attempts per pair of texts.
 
-    Without a ``classifier`` the offline keyword classifier answers, so the
-    job runs without network access; pass a ``HostedChatClassifier`` for a
-    hosted model.
+    Without a ``classifier`` the answers recorded in ``hosted_replies`` stand in
+    for the model; pass a ``HostedChatClassifier`` to ask one, with a fixed wait
+    after each failure. A row whose attempts all fail keeps a null reply.
     """
     t = Tables(spark, tables_dir)
     work = _work(spark, "classify-feedback")
     rows, _ = _stage(unify.unified_feedback(t), f"{work}/selected")
-    requests = build_request_frame(rows, DEFAULT_MODEL)
-    replies, _ = _stage(classify(requests, classifier or KeywordClassifier(), attempts, delay), f"{work}/replies")
-    joined = rows.withColumn("request_id", pair_id("system_message", "user_comment")).join(replies, "request_id", "inner")
-    judged = with_parsed_reply(joined, "reply", "main", "p")
-    return judged.select(*SOURCED_KEY, "system_message", "reply", "attempts", "error", "p.*")
+    answers = classify(build_request_frame(rows, DEFAULT_MODEL), classifier or RecordedAnswers(t.read("hosted_replies")), attempts, delay)
+    replies, _ = _stage(with_parsed_reply(answers, "reply", "main", "p"), f"{work}/replies")
+    joined = rows.withColumn("request_id", pair_id("system_message", "user_comment")).join(replies, "request_id")
+    return joined.select(*SOURCED_KEY, "system_message", "attempts", "error", "reply", "p.*")
 
 
 def load_feedback_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Sinks: append, replace-after-write and CSV export.
 
-Plain Parquet folders have no transactions, so a table is replaced by
+Plain Parquet folders have no transactions. A run that appends therefore writes
+all it has to say into a folder of its own first, its report last, and only then
+moves the new files into the table (``publish_run``). A run stopped before its
+report has changed nothing; one stopped later is finished by ``finish_runs``,
+which the next run starts with. Likewise a table is replaced by
 writing the new version next to it and swapping folders only after the write
 succeeded; the previous version is kept beside it (``<path>.previous-<id>``)
 for the owner to remove. One writer per table is assumed.
@@ -8,6 +12,7 @@ for the owner to remove. One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write Spark has committed."""
+    fs, parent = _fs(spark, path)
+    found = [f.getPath().toString() for f in fs.listStatus(parent)] if fs.exists(parent) else []
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a non-empty Parquet table."""
     return path_exists(spark, path) and not spark.read.parquet(path).isEmpty()
@@ -51,6 +63,41 @@ def append_results(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def run_folder(path: str, run_time: dt.datetime) -> str:
+    """A new folder beside the table at ``path`` for one run that appends to it."""
+    return f"{path.rstrip('/')}.runs/{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_run(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the rows in ``folder``/outgoing into the table at ``path``, if the run's report is complete.
+
+    Files keep the unique names that Spark gave them, so moving what a stopped
+    attempt has left adds nothing twice.
+    """
+    fs, outgoing = _fs(spark, f"{folder}/outgoing")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    if not (path_exists(spark, f"{folder}/report/_SUCCESS") and path_exists(spark, f"{folder}/outgoing/_SUCCESS")):
+        return
+    target = hadoop_path(path)
+    fs.mkdirs(target)
+    for file in fs.listStatus(outgoing):
+        if file.getPath().getName().startswith("part-") and not fs.rename(file.getPath(), hadoop_path(target, file.getPath().getName())):
+            raise OSError(f"could not move {file.getPath()} into {path}")
+    fs.rename(hadoop_path(outgoing, "_SUCCESS"), hadoop_path(outgoing, "_PUBLISHED"))
+
+
+def run_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all runs that appended to the table at ``path``, oldest first."""
+    fs, runs = _fs(spark, f"{path.rstrip('/')}.runs")
+    return sorted(f.getPath().toString() for f in fs.listStatus(runs)) if fs.exists(runs) else []
+
+
+def finish_runs(spark: SparkSession, path: str) -> None:
+    """Append what runs stopped after their report have left to append."""
+    for folder in run_folders(spark, path):
+        publish_run(spark, folder, path)
+
+
 def _swap_in(spark: SparkSession, staged: str, path: str) -> str | None:
     fs, target = _fs(spark, path)
     _, new = _fs(spark, staged)

@@ -248,7 +248,6 @@ def stream_scoring(
     existing_output: DataFrame,
     append_path: str,
     checkpoint: str,
-    work_dir: str,
     classifier=None,
     **options,
 ) -> None:
@@ -266,23 +265,24 @@ def stream_scoring(
         flags = batch.where(F.col("source") == "flag").select("chat_message_id", "comment", "created_at")
         unified = unify.unified_from_events(tables, ratings, flags)
         output = existing_output.select(*OUTPUT_COLUMNS)
+        sinks.finish_runs(spark, append_path)
         if sinks.path_exists(spark, append_path):
             output = output.unionByName(spark.read.schema(OUTPUT_SCHEMA).parquet(append_path).select(*OUTPUT_COLUMNS))
         run_time = dt.datetime.now(dt.timezone.utc)
-        score_incremental(
-            unified, output, append_path, f"{work_dir}/batch-{batch_id}-{run_time:%Y%m%dT%H%M%S%f}", classifier, run_time, null_safe=True, **options
-        )
+        score_incremental(unified, output, append_path, sinks.run_folder(append_path, run_time), classifier, run_time, null_safe=True, **options)
 
     _run_available(events, checkpoint, handle)
 
 
-def score_feedback_stream(spark: SparkSession, tables_dir: str, classifier=None, work_dir: str | None = None) -> DataFrame:
-    """Incremental scoring as a stream; returns the rows it appended."""
+def score_feedback_stream(spark: SparkSession, tables_dir: str, classifier=None, work_dir: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Incremental scoring as a stream; returns the rows it has appended to ``output_path``, by default a table in ``work_dir``.
+
+    ``work_dir`` keeps the checkpoint: name the same one to go on where an earlier run ended.
+    """
     work = work_dir or scratch_path(spark, "stream-scoring")
+    output_path = output_path or f"{work}/appended"
     t = Tables(spark, tables_dir)
-    stream_scoring(
-        spark, event_streams(spark, tables_dir), t, t.output, f"{work}/appended", f"{work}/checkpoint", work, classifier, delay=0.0
-    )
-    if not sinks.path_exists(spark, f"{work}/appended"):
+    stream_scoring(spark, event_streams(spark, tables_dir), t, t.output, output_path, f"{work}/checkpoint", classifier, delay=0.0)
+    if not sinks.path_exists(spark, output_path):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/appended").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path).select(*OUTPUT_COLUMNS)

@@ -82,7 +82,7 @@ def test_scoring_stream_once_per_key(spark, split_dir, tmp_path):
     t = Tables(spark, split_dir)
     work = str(tmp_path)
     append = f"{work}/appended"
-    jobs.stream_scoring(spark, jobs.event_streams(spark, split_dir, 1), t, t.output, append, f"{work}/ckpt", work, delay=0.0)
+    jobs.stream_scoring(spark, jobs.event_streams(spark, split_dir, 1), t, t.output, append, f"{work}/ckpt", delay=0.0)
     got = spark.read.parquet(append)
     assert got.count() == got.select(*SOURCED_KEY).distinct().count()
     old = t.output.select(*[F.col(k).alias("o_" + k) for k in FEEDBACK_KEY])
@@ -91,7 +91,7 @@ def test_scoring_stream_once_per_key(spark, split_dir, tmp_path):
     # Every new key arrives, from one source or both.
     assert got.select(*FEEDBACK_KEY).distinct().count() == want.select(*FEEDBACK_KEY).distinct().count()
     n = got.count()
-    jobs.stream_scoring(spark, jobs.event_streams(spark, split_dir, 1), t, t.output, append, f"{work}/ckpt", work, delay=0.0)
+    jobs.stream_scoring(spark, jobs.event_streams(spark, split_dir, 1), t, t.output, append, f"{work}/ckpt", delay=0.0)
     assert spark.read.parquet(append).count() == n
 
 
