@@ -23,6 +23,8 @@ works on small partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,29 +158,35 @@ def replay_rows(tables: Tables, first_run: int, last_index: int, period: int = W
     return labelled.withColumn("llm_timestamp", F.timestamp_micros(F.lit(first_run) + F.col("run") * F.lit(period)))
 
 
-def replay_into(tables: Tables, output_path: str, runs_per_append: int | None = None) -> DataFrame:
-    """Replay the weekly job into ``output_path``, resuming after the last run already there.
+def replay_into(tables: Tables, output_path: str) -> DataFrame:
+    """Replay the weekly job into ``output_path``, one folder a run, going on where an earlier replay stopped.
 
-    Runs are written in order, ``runs_per_append`` at a time (all at once by
-    default), each time to a folder of its own named by its first run. A folder
-    counts once its write has committed; a restart continues after the last of
-    these and replaces what a stopped write has left.
+    All runs are computed in one job; their folders are then moved into place in
+    order, each in one step. A folder's name tells the run's time and a digest of
+    its rows. So a restart keeps the runs that are there and appends the rest. If
+    events were loaded since, the runs from the first changed one on are set
+    aside (below ``<output_path>.replaced``) and appended anew.
     """
     spark = tables.spark
-    first_run, last_index = run_schedule(tables.ratings, tables.flags)
-    rows = replay_rows(tables, first_run, last_index)
-    if runs_per_append:
-        staged = scratch_path(spark, "replay-rows")
-        rows.write.parquet(staged)
-        rows = spark.read.schema(rows.schema).parquet(staged)
-    step = runs_per_append or max(last_index, 1)
-    for start in range(1, last_index + 1, step):
-        folder = f"{output_path}/from-run-{start}"
-        if not sinks.path_exists(spark, f"{folder}/_SUCCESS"):
-            rows.where(F.col("run").between(start, start + step - 1)).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(folder)
-    if not sinks.path_exists(spark, output_path):
+    rows = replay_rows(tables, *run_schedule(tables.ratings, tables.flags)).select(*OUTPUT_COLUMNS, "run")
+    staged = scratch_path(spark, "replay-rows")
+    rows.hint("rebalance", "run").write.partitionBy("run").parquet(staged)
+    digest = F.sum(F.xxhash64(*OUTPUT_COLUMNS).cast("decimal(38,0)")) % 10**18
+    # One row per week of history.
+    runs = spark.read.schema(rows.schema).parquet(staged).groupBy("run").agg(F.first(F.unix_seconds("llm_timestamp")).alias("at"), F.count("*").alias("n"), digest.alias("digest")).orderBy("run").collect()
+    wanted = {f"at-{r['at']:012d}-{r['n']}-{abs(r['digest'])}": r["run"] for r in runs}
+    there = sinks.subfolders(spark, output_path)
+    kept = 0
+    while kept < min(len(there), len(wanted)) and there[kept] == list(wanted)[kept]:
+        kept += 1
+    aside = f"{output_path.rstrip('/')}.replaced/{uuid.uuid4().hex[:12]}"
+    for name in reversed(there[kept:]):
+        sinks.move_folder(spark, f"{output_path}/{name}", f"{aside}/{name}")
+    for name in list(wanted)[kept:]:
+        sinks.move_folder(spark, f"{staged}/run={wanted[name]}", f"{output_path}/{name}")
+    if not wanted:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.schema(OUTPUT_SCHEMA).option("recursiveFileLookup", "true").parquet(output_path).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(*[f"{output_path}/{name}" for name in wanted])
 
 
 def replay_weekly_scoring(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

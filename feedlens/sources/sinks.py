@@ -48,9 +48,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders below ``path`` whose write Spark has committed."""
-    fs, parent = _fs(spark, path)
-    found = [f.getPath().toString() for f in fs.listStatus(parent)] if fs.exists(parent) else []
-    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+    found = [f"{path.rstrip('/')}/{name}" for name in subfolders(spark, path)]
+    return [f for f in found if path_exists(spark, f"{f}/_SUCCESS")]
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
@@ -88,8 +87,8 @@ def publish_run(spark: SparkSession, folder: str, path: str) -> None:
 
 def run_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of all runs that appended to the table at ``path``, oldest first."""
-    fs, runs = _fs(spark, f"{path.rstrip('/')}.runs")
-    return sorted(f.getPath().toString() for f in fs.listStatus(runs)) if fs.exists(runs) else []
+    runs = f"{path.rstrip('/')}.runs"
+    return [f"{runs}/{name}" for name in subfolders(spark, runs)]
 
 
 def finish_runs(spark: SparkSession, path: str) -> None:
@@ -98,6 +97,20 @@ def finish_runs(spark: SparkSession, path: str) -> None:
         publish_run(spark, folder, path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the target's parent first; nothing may stand at ``target`` yet."""
+    fs, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it doesn't exist."""
+    fs, parent = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(parent) if f.isDirectory()) if fs.exists(parent) else []
+
+
 def _swap_in(spark: SparkSession, staged: str, path: str) -> str | None:
     fs, target = _fs(spark, path)
     _, new = _fs(spark, staged)

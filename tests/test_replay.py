@@ -57,29 +57,27 @@ def test_replay_matches_week_by_week(spark, data_root, folder, tmp_path):
     assert_same_rows(got, loop_replay(tables_dir, first_run, last_index))
 
 
-def test_replay_resumes(spark, small_dir, tmp_path):
+def test_replay_goes_on_after_a_stop_and_follows_new_events(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
-    path = str(tmp_path / "out")
-    full = replay.replay_into(t, str(tmp_path / "full")).count()
-    first_run, last_index = replay.run_schedule(t.ratings, t.flags)
-    rows = replay.replay_rows(t, first_run, last_index).select(*replay.OUTPUT_COLUMNS, "run")
-
-    def leave(folder: str, condition: str, committed: bool) -> None:
-        rows.where(condition).drop("run").write.parquet(f"{path}/{folder}")
-        if not committed:
-            os.remove(f"{path}/{folder}/_SUCCESS")
-
-    # Stopped inside the second write, which has left one row of its last run.
-    leave("from-run-1", "run <= 5", True)
-    leave("from-run-6", "run = 10", False)
-    assert replay.replay_into(t, path, 5).count() == full
-    assert replay.replay_into(t, path, 5).count() == full
-
-
-def test_replay_restarts_after_a_stop_before_the_first_commit(spark, small_dir, tmp_path):
-    (tmp_path / "out" / "from-run-1" / "_temporary").mkdir(parents=True)
-    t = Tables(spark, small_dir)
-    assert_same_rows(replay.replay_into(t, str(tmp_path / "out")), replay.replay_into(t, str(tmp_path / "full")).toPandas())
+    fresh = replay.replay_into(t, str(tmp_path / "fresh")).toPandas()
+    path = tmp_path / "out"
+    replay.replay_into(t, str(path))
+    runs = sorted(os.listdir(path))
+    # Stopped before the last ten runs.
+    for name in runs[-10:]:
+        os.rename(path / name, tmp_path / name)
+    kept = {name: os.stat(path / name).st_ino for name in runs[:-10]}
+    assert_same_rows(replay.replay_into(t, str(path)), fresh)
+    assert {name: os.stat(path / name).st_ino for name in runs[:-10]} == kept
+
+    # An earlier replay that had seen only the events of the first year.
+    class Earlier(Tables):
+        ratings = property(lambda self: Tables.ratings.fget(self).where("created_at < '2025-01-01' or chat_message_id % 2 = 0"))
+
+    path = tmp_path / "earlier"
+    assert replay.replay_into(Earlier(spark, small_dir), str(path)).count() != len(fresh)
+    assert_same_rows(replay.replay_into(t, str(path)), fresh)
+    assert_same_rows(spark.read.schema(replay.OUTPUT_SCHEMA).option("recursiveFileLookup", "true").parquet(str(path)), fresh)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
