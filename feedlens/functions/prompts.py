@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import text_or_empty
+from feedlens.functions.text import col_, text_or_empty
 from feedlens.schemas import ASPECTS, SENTIMENT_TYPES
 
 DEFAULT_MODEL = "gpt-4o"
@@ -40,6 +40,22 @@ def render_prompt(system_message: str | Column, user_comment: str | Column, temp
     return F.format_string(template, text_or_empty(system_message), text_or_empty(user_comment))
 
 
+# Places in a stored template that a row's texts go to.
+_SLOTS = r"\{(?:system_message|user_comment)\}"
+
+
+def fill_template(template: str | Column, system_message: str | Column, user_comment: str | Column) -> Column:
+    """Replace every ``{system_message}`` and ``{user_comment}`` in ``template`` by the row's text, null as empty.
+
+    The template is cut at its slots and put together again around the texts, so
+    these stay as they are, whatever slot names or special characters they hold.
+    """
+    template = col_(template)
+    slots = F.regexp_extract_all(template, F.lit(_SLOTS), F.lit(0))
+    text = lambda slot: F.when(slot == "{system_message}", text_or_empty(system_message)).when(slot == "{user_comment}", text_or_empty(user_comment)).otherwise("")
+    return F.array_join(F.zip_with(F.split(template, _SLOTS, -1), slots, lambda part, slot: F.concat(part, text(slot))), "")
+
+
 def request_json(prompt: Column, model: str = DEFAULT_MODEL, max_tokens: int = MAX_TOKENS, temperature: float = TEMPERATURE) -> Column:
     """The chat request as JSON: model, settings and the two role/content messages."""
     return F.to_json(

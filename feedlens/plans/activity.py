@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.calendar import seconds_between, utc_date
 from feedlens.functions.text import is_nonempty, text_or_empty
+from feedlens.functions.words import comment_words, language_of, language_vocabulary
 from feedlens.operators import unify
 from feedlens.operators.incremental import unscored
 from feedlens.plans.model import with_unified
@@ -203,7 +204,8 @@ def top_flagged_messages(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 def most_common_comments(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent comment texts, exactly as stored."""
-    df = unify.unified_feedback(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    df = unify.unified_feedback(t)
     per_comment = df.groupBy("user_comment").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("source_type") == RATING_SOURCE).alias("ratings"),
@@ -326,41 +328,17 @@ def unscored_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Small marker lists for telling apart the languages the chatbot serves.
-# Common function words and greetings per language:
-LANGUAGE_MARKERS = {
-    "es": ["el", "la", "los", "las", "que", "de", "y", "no", "muy", "es", "por", "para", "una", "un", "gracias", "respuesta", "pero", "con", "mi", "lo"],
-    "pt": ["o", "os", "as", "que", "de", "e", "não", "muito", "é", "por", "para", "uma", "um", "obrigado", "obrigada", "resposta", "mas", "com", "meu", "você"],
-    "en": ["the", "a", "an", "is", "it", "and", "not", "very", "to", "of", "for", "this", "that", "thanks", "thank", "answer", "but", "with", "my", "you"],
-}
-# Letters that occur in one language only:
-LANGUAGE_LETTERS = {"es": "ñ¿¡", "pt": "ãõç"}
-
-
-def comment_language(comment: F.Column) -> F.Column:
-    """A best-guess language code (en, es, pt) of a comment; 'unknown' when no language, or no single one, stands out."""
-    words = F.filter(F.split(F.lower(comment), r"[^\p{L}]+"), lambda w: w != "")
-    scores = {}
-    for lang, markers in LANGUAGE_MARKERS.items():
-        hits = F.size(F.array_intersect(words, F.array(*[F.lit(m) for m in markers])))
-        letters = LANGUAGE_LETTERS.get(lang)
-        if letters:
-            hits = hits + F.when(F.lower(comment).rlike("[" + letters + "]"), F.lit(3)).otherwise(F.lit(0))
-        scores[lang] = hits
-    most = F.greatest(*scores.values())
-    leaders = F.filter(F.array(*[F.when(hits == most, F.lit(lang)) for lang, hits in scores.items()]), lambda lang: lang.isNotNull())
-    return F.when((most > 0) & (F.size(leaders) == 1), leaders[0]).otherwise(F.lit("unknown"))
-
-
 def comment_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of unified feedback comments per detected language, per source.
+    """Share of unified feedback comments per language, by the words of ``language_words`` they hold.
 
     Detection runs once per distinct comment and is joined back by counts,
     so repeated canned comments cost one evaluation.
     """
-    df = unify.unified_feedback(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    df = unify.unified_feedback(t)
     per_comment = df.groupBy("source_type", "user_comment").agg(F.count(F.lit(1)).alias("n"))
-    langs = per_comment.withColumn("language", comment_language(F.col("user_comment")))
+    language = language_of("words", language_vocabulary(t.read("language_words")))
+    langs = per_comment.withColumn("words", comment_words("user_comment")).withColumn("language", language)
     counts = langs.groupBy("language").agg(
         F.sum("n").cast("long").alias("comments"),
         F.sum(F.when(F.col("source_type") == RATING_SOURCE, F.col("n")).otherwise(0)).cast("long").alias("ratings"),

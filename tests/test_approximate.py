@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from feedlens.functions.words import comment_words, language_of, language_vocabulary
 from feedlens.plans import activity
 from feedlens.plans.model import with_unified
+from feedlens.sources.tables import read_table
 from tests.conftest import _norm, assert_same_rows, duck
 
 EVENT_DELAYS_SQL = """
@@ -92,13 +94,15 @@ def test_scoring_latency_by_run(spark, tables_dir):
         ("!!! 123 ???", "unknown"),
         ("ok", "unknown"),
         ("perfecto", "unknown"),
+        ("GRACIAS, na\u0303o la", "es"),
+        ("thank you gracias muy", "unknown"),
+        (None, "unknown"),
     ],
 )
-def test_comment_language_cases(spark, comment, language):
-    from pyspark.sql import functions as F
-
-    df = spark.createDataFrame([(comment,)], "c string")
-    assert df.select(activity.comment_language(F.col("c")).alias("l")).first()["l"] == language
+def test_comment_language_cases(spark, small_dir, comment, language):
+    vocabulary = language_vocabulary(read_table(spark, small_dir, "language_words"))
+    df = spark.createDataFrame([(comment,)], "c string").withColumn("words", comment_words("c"))
+    assert df.select(language_of("words", vocabulary).alias("l")).first()["l"] == language
 
 
 def test_language_mix_accounts_for_every_row(spark, tables_dir):
