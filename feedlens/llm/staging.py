@@ -1,4 +1,4 @@
-"""Intermediate tables, grouped streams of rows and connected components, shared by the operators."""
+"""Grouped streams of rows and broadcasts, with the intermediate tables and components that the operators share."""
 
 from __future__ import annotations
 
@@ -9,17 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import scratch_path
+from feedlens.operators.similar_sets import components
+from feedlens.session import staged
 
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["broadcast_if_small", "components", "staged", "whole_groups"]
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
@@ -49,22 +42,3 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
     if rest:
         table = pa.Table.from_batches(rest)
         yield table, cut(table)
-
-
-def components(edges: DataFrame, most_rounds: int = 100) -> DataFrame:
-    """Connected components of ``edges`` (a, b): one row per node with the smallest id of its component.
-
-    Each round takes over the smallest label among the neighbours and then the
-    label of that label, so long chains shrink by half each time.
-    """
-    both = staged(edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct(), "edges")
-    labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("label")), "labels")
-    for _ in range(most_rounds):
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        best = labels.join(near, labels.node == near.a).select("node", "label", F.least("label", "near").alias("best"))
-        jump = labels.select(F.col("node").alias("at"), F.col("label").alias("far"))
-        new = staged(best.join(jump, best.best == jump["at"]).select("node", F.least("best", "far").alias("label"), (F.least("best", "far") < F.col("label")).alias("moved")), "labels")
-        labels = new.select("node", "label")
-        if new.where("moved").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle within {most_rounds} rounds")
