@@ -4,8 +4,11 @@ A byte goes when it lies in a string of ``WINDOW`` bytes that also starts in a
 document with a smaller id. Suffixes are sorted only where a token begins; a
 token begins at the least of the hashed ``TOKEN``-byte strings of any window,
 so equal windows have their token at the same place and meet in one bucket.
+Strings that are frequent in a sample come last in that order, so that common
+phrases seldom become tokens and no bucket fills up with one.
+
 Splitters sampled from the texts range-partition the suffixes by their leading
-bytes. Each bucket sorts its suffixes locally by multikey quicksort, eight
+bytes. Each bucket, a range of suffixes at a time, sorts its suffixes locally by multikey quicksort, eight
 bytes a key, drops those whose longest common prefix is too short for a common
 window, and compares the windows around the rest.
 
@@ -30,12 +33,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.staging import broadcast_if_small, staged, whole_groups
-from feedlens.llm.textbytes import Texts, rolling_hashes, text_blocks
+from feedlens.llm.textbytes import Texts, mix, rolling_hashes, text_blocks
 from feedlens.sources.tables import read_table
 
 WINDOW = 50
 TOKEN = 12
 BUCKET_BYTES = 12 << 20
+#: Bytes of suffixes that a task compares at once, however large its bucket.
+RANGE_BYTES = 16 << 20
+#: A string with more than this share of all tokens in the sample counts as frequent.
+FREQUENT = 1 / 2000
+#: Repeats travel in so many rows per bucket at least, each for a part of all documents.
+DOCUMENT_PARTS = 256
 SAMPLED_TEXTS = 2000
 
 
@@ -52,6 +61,17 @@ class Pieces:
     def take(self, which: np.ndarray) -> Pieces:
         return Pieces(self.data, self.start[which], self.length[which], self.token[which], self.doc[which], self.at[which])
 
+    def copy(self) -> Pieces:
+        """The same pieces with no bytes in between."""
+        ends = np.cumsum(self.length)
+        at = np.arange(int(self.length.sum())) + np.repeat(self.start - ends + self.length, self.length)
+        return Pieces(self.data[at], ends - self.length, self.length, self.token, self.doc, self.at)
+
+    def leads(self) -> np.ndarray:
+        """The first eight bytes of each token."""
+        begin = self.start + self.token
+        return next(self.keys(begin, begin + 8, 1))
+
     def keys(self, begin: np.ndarray, end: np.ndarray, n: int) -> Iterator[np.ndarray]:
         """The bytes from ``begin`` to ``end`` as ``n`` big-endian words, which compare like the bytes."""
         padded = np.concatenate([self.data, np.zeros(8 * n + 8, np.uint8)])
@@ -165,15 +185,27 @@ def _portions(pieces: Pieces, most: int = 60_000) -> Iterator[Pieces]:
         low = high
 
 
-def cut_pieces(texts: Texts, ids: np.ndarray) -> Pieces:
-    """Cut texts into stretches whose windows share their token."""
+def joined(parts: list[Pieces]) -> Pieces:
+    offsets = np.cumsum([0, *(len(p.data) for p in parts)])
+    columns = zip(*[(p.data, p.start + offset, p.length, p.token, p.doc, p.at) for p, offset in zip(parts, offsets)])
+    return Pieces(*map(np.concatenate, columns))
+
+
+def cut_pieces(texts: Texts, ids: np.ndarray, frequent: np.ndarray) -> Pieces:
+    """Cut texts into stretches whose windows share their token.
+
+    ``frequent`` tells by the first 16 bits of its hash whether a string is to come last.
+    """
     n = len(texts.data)
     place_bits = max(1, int(n).bit_length())
     none = Pieces(texts.data, *(np.zeros(0, np.int64),) * 5)
     if n < WINDOW:
         return none
     places = np.arange(n - TOKEN + 1, dtype=np.uint64)
-    least = (rolling_hashes(texts.data, TOKEN) >> np.uint64(place_bits) << np.uint64(place_bits)) | places
+    hashes = rolling_hashes(texts.data, TOKEN)
+    hashes = (hashes >> np.uint64(1)) | frequent[hashes >> np.uint64(48)]
+    least = (hashes >> np.uint64(place_bits) << np.uint64(place_bits)) | places
+    del hashes, places
     span, want = 1, WINDOW - TOKEN + 1
     while span * 2 <= want:
         least = np.minimum(least[:-span], least[span:])
@@ -194,33 +226,72 @@ def cut_pieces(texts: Texts, ids: np.ndarray) -> Pieces:
 
 
 def _pack(pieces: Pieces) -> bytes:
-    at = np.arange(int(pieces.length.sum())) - np.repeat(np.cumsum(pieces.length) - pieces.length, pieces.length)
-    data = pieces.data[np.repeat(pieces.start, pieces.length) + at]
+    pieces = pieces.copy()
     steps = [np.diff(x, prepend=0).astype(np.int64) for x in (pieces.doc, pieces.at)]
-    parts = [np.array([len(pieces)], np.int64), *steps, pieces.length.astype(np.uint8), pieces.token.astype(np.uint8), data]
+    parts = [np.array([len(pieces)], np.int64), *steps, pieces.length.astype(np.uint8), pieces.token.astype(np.uint8), pieces.data]
     return zstandard.ZstdCompressor(level=4).compress(b"".join(x.tobytes() for x in parts))
 
 
-def _unpack(payloads: list[bytes]) -> Pieces:
-    found = []
-    for payload in payloads:
-        raw = zstandard.ZstdDecompressor().decompress(payload)
-        n = int(np.frombuffer(raw, np.int64, 1)[0])
-        doc, at = (np.cumsum(np.frombuffer(raw, np.int64, n, 8 + 8 * n * k)) for k in (0, 1))
-        length, token = (np.frombuffer(raw, np.uint8, n, 8 + 16 * n + n * k).astype(np.int64) for k in (0, 1))
-        found.append((np.frombuffer(raw, np.uint8, offset=8 + 18 * n), length, token, doc, at))
-    data, length, token, doc, at = (np.concatenate(x) for x in zip(*found))
-    return Pieces(data, np.cumsum(length) - length, length, token, doc, at)
-
-
-def _spans(spans: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row per document with its spans, overlaps joined, as pairs of positions."""
-    doc, low, high = (np.concatenate(x).astype(np.int64) for x in zip(*spans))
-    doc, low, high = join_spans(doc, low, high)
-    cuts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1)) if len(doc) else np.zeros(0, np.int64)
-    pairs = np.stack([low, high], 1)
-    values = [pairs[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(doc)])]
-    return pa.RecordBatch.from_arrays([pa.array(doc[cuts]), pa.array(values, pa.binary())], names=["id", "spans"])
+def _unpack(payload: bytes) -> Pieces:
+    raw = zstandard.ZstdDecompressor().decompress(payload)
+    n = int(np.frombuffer(raw, np.int64, 1)[0])
+    doc, at = (np.cumsum(np.frombuffer(raw, np.int64, n, 8 + 8 * n * k)) for k in (0, 1))
+    length, token = (np.frombuffer(raw, np.uint8, n, 8 + 16 * n + n * k).astype(np.int64) for k in (0, 1))
+    return Pieces(np.frombuffer(raw, np.uint8, offset=8 + 18 * n), np.cumsum(length) - length, length, token, doc, at)
+
+
+def _ranges(payloads: list[bytes]) -> Iterator[Iterator[Pieces]]:
+    """The packed pieces of a bucket by ranges of about ``RANGE_BYTES``, cut only between different leading bytes."""
+    leads, sizes = zip(*[(pieces.leads(), pieces.length) for pieces in map(_unpack, payloads)])
+    every = np.concatenate(leads)
+    order = np.argsort(every)
+    total = np.cumsum(np.concatenate(sizes)[order])
+    cuts = np.unique(every[order][np.searchsorted(total, np.arange(RANGE_BYTES, total[-1], RANGE_BYTES))])
+    del every, order, total
+    for k in range(len(cuts) + 1):
+        inside = [np.searchsorted(cuts, lead, "right") == k for lead in leads]
+        if any(own.any() for own in inside):
+            yield (_unpack(payload).take(np.flatnonzero(own)).copy() for payload, own in zip(payloads, inside) if own.any())
+
+
+def _compared(parts: Iterator[Pieces]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All spans that repeat among the pieces of a range; equal pieces are settled as they come."""
+    found, waiting, held, settled = [], [], 0, 0
+    for part in parts:
+        waiting.append(part)
+        held += len(part.data)
+        if held > 2 * max(RANGE_BYTES, settled):
+            pieces = joined(waiting)
+            *spans, rest = repeats(pieces)
+            found.append(tuple(spans))
+            waiting = [pieces.take(np.sort(rest)).copy()]
+            held = settled = len(waiting[0].data)
+    pieces = shared_tokens(joined(waiting))
+    *spans, rest = repeats(pieces)
+    return [*found, tuple(spans), repeated_windows(shared_tokens(pieces.take(rest)))]
+
+
+def _spans(spans: list[tuple[np.ndarray, np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Spans of many documents packed into one row for each of ``parts`` parts of all documents, overlaps joined."""
+    doc, low, high = join_spans(*(np.concatenate(x).astype(np.int64) for x in zip(*spans)))
+    part = (mix(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    rows = np.stack([doc, low, high])[:, order]
+    values = [zstandard.compress(np.diff(rows[:, a:b], prepend=0).tobytes()) for a, b in zip(cuts, [*cuts[1:], len(doc)])]
+    return pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), pa.array(values, pa.binary())], names=["part", "spans"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the spans of each part and join those of each document: one row per document, as pairs of positions."""
+    for table, cuts in whole_groups(batches, "part"):
+        for a, b in zip(cuts, cuts[1:]):
+            rows = [np.frombuffer(zstandard.decompress(x), np.int64).reshape(3, -1).cumsum(1) for x in table["spans"][a:b].to_pylist()]
+            doc, low, high = join_spans(*np.concatenate(rows, axis=1))
+            ends = np.flatnonzero(np.diff(doc, append=doc[-1] - 1)) + 1
+            pairs = np.stack([low, high], 1)
+            values = [pairs[i:j].tobytes() for i, j in zip([0, *ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[ends - 1]), pa.array(values, pa.binary())], names=["id", "spans"])
 
 
 def join_spans(doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,55 +307,65 @@ def join_spans(doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.n
     return doc[new], low[new], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(doc) - 1]])]
 
 
-def _deal(splitters: np.ndarray):
+def _deal(splitters: np.ndarray, frequent: np.ndarray, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            pieces = cut_pieces(texts, batch.column(0).to_numpy(zero_copy_only=False))
-            doc, low, high, rest = repeats(pieces)
-            local = _spans([(doc, low, high)])
+            pieces = cut_pieces(texts, batch.column(0).to_numpy(zero_copy_only=False), frequent)
+            *spans, rest = repeats(pieces)
+            local = _spans([tuple(spans)], parts)
             pieces = pieces.take(np.sort(rest))
-            lead = next(pieces.keys(pieces.start + pieces.token, pieces.start + pieces.token + 8, 1))
-            bucket = np.searchsorted(splitters, lead, "right")
+            bucket = np.searchsorted(splitters, pieces.leads(), "right")
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(len(splitters) + 2))
             full = np.flatnonzero(np.diff(cuts))
             packed = [_pack(pieces.take(order[cuts[b] : cuts[b + 1]])) for b in full]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([full, np.full(len(local), -1)])), pa.concat_arrays([pa.nulls(len(full), pa.int64()), local.column(0)]), pa.array(packed + local.column(1).to_pylist(), pa.binary())],
-                names=["bucket", "id", "payload"],
+                names=["bucket", "part", "payload"],
             )
 
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, cuts in whole_groups(batches, "bucket"):
-        for a, b in zip(cuts, cuts[1:]):
-            rows = table.slice(a, b - a)
-            if rows["bucket"][0].as_py() < 0:  # settled within a block
-                yield from rows.select(["id", "payload"]).rename_columns(["id", "spans"]).to_batches()
-                continue
-            pieces = shared_tokens(_unpack(rows["payload"].to_pylist()))
-            *same, rest = repeats(pieces)
-            yield _spans([tuple(same), repeated_windows(shared_tokens(pieces.take(rest)))])
+def _compare(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "bucket"):
+            for a, b in zip(cuts, cuts[1:]):
+                rows = table.slice(a, b - a)
+                if rows["bucket"][0].as_py() < 0:  # settled within a block
+                    yield from rows.select(["part", "payload"]).rename_columns(["part", "spans"]).to_batches()
+                    continue
+                yield _spans([spans for pieces in _ranges(rows["payload"].to_pylist()) for spans in _compared(pieces)], parts)
+
+    return run
 
 
-def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_blocks(batches):
-        pieces = cut_pieces(texts, np.zeros(len(texts), np.int64))
-        lead = next(pieces.keys(pieces.start + pieces.token, pieces.start + pieces.token + 8, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(lead[:: max(1, len(lead) // 2000)].view(np.int64))], names=["lead"])
+def _sampled(frequent: np.ndarray):
+    """Of each block up to about 2,000 tokens: their first eight bytes and the first 16 bits of their hashes."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches):
+            pieces = cut_pieces(texts, np.zeros(len(texts), np.int64), frequent)
+            pieces = pieces.take(np.arange(0, len(pieces), max(1, len(pieces) // 2000)))
+            hashes = rolling_hashes(texts.data, TOKEN)[pieces.start + pieces.token] if len(pieces) else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(pieces.leads().view(np.int64)), pa.array((hashes >> np.uint64(48)).astype(np.int32))], names=["lead", "slot"])
+
+    return run
 
-def sampled_splitters(rows: DataFrame) -> np.ndarray:
-    """Splitters that cut the suffixes into buckets of about ``BUCKET_BYTES`` of text, from about ``SAMPLED_TEXTS`` texts."""
+
+def sampled_order(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """From about ``SAMPLED_TEXTS`` texts: splitters that cut the suffixes into buckets of about ``BUCKET_BYTES`` of text, and the frequent strings."""
     n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    frequent = np.zeros(1 << 16, np.uint64)
     buckets = -(-size // BUCKET_BYTES)
     if buckets < 2:
-        return np.zeros(0, np.uint64)
-    sample = rows.sample(min(1.0, SAMPLED_TEXTS / n), seed=11)
-    leads = np.sort(sample.select("text").mapInArrow(_leads, "lead long").toArrow()["lead"].to_numpy().view(np.uint64))
-    return np.unique(leads[np.arange(1, buckets) * len(leads) // buckets]) if len(leads) else leads
+        return np.zeros(0, np.uint64), frequent
+    sample = staged(rows.sample(min(1.0, SAMPLED_TEXTS / n), seed=11).select("text"), "sampled-texts")
+    slots = sample.mapInArrow(_sampled(frequent), "lead long, slot int").toArrow()["slot"].to_numpy()
+    counts = np.bincount(slots, minlength=1 << 16)
+    frequent[counts > max(8, FREQUENT * len(slots))] = np.uint64(1 << 63)
+    leads = np.sort(sample.mapInArrow(_sampled(frequent), "lead long, slot int").toArrow()["lead"].to_numpy().view(np.uint64))
+    return np.unique(leads[np.arange(1, buckets) * len(leads) // buckets]) if len(leads) else leads, frequent
 
 
 def equal_texts(rows: DataFrame) -> DataFrame:
@@ -294,23 +375,27 @@ def equal_texts(rows: DataFrame) -> DataFrame:
     return staged(keyed.join(broadcast_if_small(staged(firsts, "first-texts")), ["key", "more", "size"]).where("id > first").select("id", "size"), "equal-texts")
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, sizes = (column.to_numpy() for column in batch.columns)
-        if len(ids):
-            yield _spans([(ids, np.zeros(len(ids), np.int64), sizes)])
+def _whole(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = (column.to_numpy() for column in batch.columns)
+            yield _spans([(ids, np.zeros(len(ids), np.int64), sizes)], parts)
+
+    return run
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Spans of each document that repeat from documents with smaller ids, as lists of packed positions per id."""
+    """Spans of each document that repeat from documents with smaller ids, as packed pairs of positions per id."""
     rows = docs.select(F.col(id_column).cast("long").alias("id"), "text").where("id is not null")
     copies = equal_texts(rows)
     rows = rows.join(broadcast_if_small(copies.select("id").distinct()), "id", "left_anti").select("id", "text")
-    dealt = rows.mapInArrow(_deal(sampled_splitters(rows)), "bucket long, id long, payload binary")
-    # Spans settled within a block need no bucket of their own and spread by document.
-    place = F.when(F.col("bucket") < 0, F.xxhash64("id")).otherwise(F.xxhash64("bucket"))
-    found = dealt.repartition(place).sortWithinPartitions("bucket").mapInArrow(_compare, "id long, spans binary")
-    return found.union(copies.mapInArrow(_whole, "id long, spans binary")).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    parts = max(DOCUMENT_PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.mapInArrow(_deal(*sampled_order(rows), parts), "bucket long, part long, payload binary")
+    # Spans settled within a block need no bucket of their own and spread by part.
+    place = F.when(F.col("bucket") < 0, F.xxhash64("part")).otherwise(F.xxhash64("bucket"))
+    found = dealt.repartition(place).sortWithinPartitions("bucket").mapInArrow(_compare(parts), "part long, spans binary")
+    found = found.union(copies.mapInArrow(_whole(parts), "part long, spans binary"))
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(_by_document, "id long, spans binary")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +403,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, sizes = [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             raw = (text or "").encode()
-            pairs = np.frombuffer(b"".join(spans or []), np.int64).reshape(-1, 2)
+            pairs = np.frombuffer(spans or b"", np.int64).reshape(-1, 2)
             _, low, high = join_spans(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
             edges = [0, *np.stack([low, high], 1).ravel().tolist(), len(raw)]
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
