@@ -74,16 +74,18 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _by_rarity(lines: DataFrame, common: Column, threshold: float) -> DataFrame:
-    """Per line its number of words, their parity bits and the rarest of them, rarest first: doc, line, size, bits, lead.
+    """Per line its number of words, their 128 parity bits and the rarest of them, rarest first: doc, line, size, even, odd, lead.
 
     A similar line shares one of the words in ``lead``, however the others differ.
     """
     ranked = lambda code: F.shiftleft(F.get(common, code.bitwiseAND(RARITY_SLOTS - 1).cast("int")).cast("long"), 56).bitwiseOR(code.bitwiseAND((1 << 56) - 1))
-    flipped = lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int")))
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 1).bitwiseAND(63).cast("int"))
+    flipped = lambda half: lambda bits, code: F.when(code.bitwiseAND(1) == half, bits.bitwiseXOR(bit(code))).otherwise(bits)
+    parity = lambda half: F.aggregate("words", F.lit(0).cast("long"), flipped(half))
     words = lines.select("doc", "line", line_words(F.col("content")).alias("words"))
     size = F.size("words")
     lead = F.slice(F.sort_array(F.transform("words", ranked)), 1, _leading(size, threshold))
-    return words.select("doc", "line", size.alias("size"), F.aggregate("words", F.lit(0).cast("long"), flipped).alias("bits"), lead.alias("lead"))
+    return words.select("doc", "line", size.alias("size"), parity(0).alias("even"), parity(1).alias("odd"), lead.alias("lead"))
 
 
 def _leading(size: Column, share: float) -> Column:
@@ -91,24 +93,49 @@ def _leading(size: Column, share: float) -> Column:
     return size - F.ceil(size * share - 1e-9).cast("int") + 1
 
 
-def _entries(lines: DataFrame, most: Column, name: str) -> DataFrame:
-    """One row for each of the first ``most`` leading words of each line: word, and the line as struct ``name``."""
-    rest = [c for c in lines.columns if c != "lead"]
-    return lines.select(*rest, F.posexplode(F.slice("lead", 1, most)).alias("place", "word")).select("word", F.struct(*rest, "place").alias(name))
+def _entries(lines: DataFrame, most: Column, known: Column) -> DataFrame:
+    """One narrow row for each of the first ``most`` leading words of each line: word, doc, at, even, odd.
 
+    ``word`` is a 40-bit hash; ``at`` packs line, size, whether the line is known
+    to go, and the word's place. Sizes and places beyond their bits count as the
+    largest that fits, which only lets more pairs through to the full comparison.
+    """
+    words = lines.select("doc", "line", "size", "even", "odd", known.cast("long").alias("known"), F.posexplode(F.slice("lead", 1, most)).alias("place", "word"))
+    line = F.shiftleft(F.col("line").cast("long"), 32)
+    size = F.shiftleft(F.least("size", F.lit((1 << 23) - 1)).cast("long"), 9)
+    at = line.bitwiseOR(size).bitwiseOR(F.shiftleft("known", 8)).bitwiseOR(F.least("place", F.lit(255)).cast("long"))
+    return words.select(F.col("word").bitwiseAND((1 << 40) - 1).alias("word"), "doc", at.alias("at"), "even", "odd")
+
+
+class _Entry:
+    """The columns of one side of a join of entries, named by a prefix."""
+
+    columns = ["doc", "at", "even", "odd"]
+
+    def __init__(self, side: str):
+        self.doc, at, self.even, self.odd = (F.col(f"{side}_{c}") for c in self.columns)
+        self.line = F.shiftright(at, 32).cast("int")
+        self.size = F.shiftright(at, 9).bitwiseAND((1 << 23) - 1).cast("int")
+        self.known = F.shiftright(at, 8).bitwiseAND(1) == 1
+        self.place = at.bitwiseAND(255).cast("int")
+        self.id = F.struct(self.doc.alias("doc"), self.line.alias("line"))
 
-def _may_match(a: str, b: str, threshold: float) -> Column:
+    @classmethod
+    def named(cls, entries: DataFrame, side: str) -> DataFrame:
+        return entries.select("word", *[F.col(c).alias(f"{side}_{c}") for c in cls.columns])
+
+
+def _may_match(a: _Entry, b: _Entry, threshold: float) -> Column:
     """Whether lengths fit, enough words follow the shared one in both lines, and their parity bits differ little enough.
 
     Each word that only one of two lines has flips one bit, so the lines differ
     in at least as many words as their bits do.
     """
-    size = lambda side: F.col(f"{side}.size")
-    rest = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place"))
-    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    fits = F.least(size(a), size(b)) >= threshold * F.greatest(size(a), size(b)) - 1e-9
-    enough = rest >= threshold / (1 + threshold) * (size(a) + size(b)) - 1e-9
-    return fits & enough & (apart <= (1 - threshold) / (1 + threshold) * (size(a) + size(b)) + 1e-9)
+    rest = F.least(a.size - a.place, b.size - b.place)
+    apart = F.bit_count(a.even.bitwiseXOR(b.even)) + F.bit_count(a.odd.bitwiseXOR(b.odd))
+    fits = F.least(a.size, b.size) >= threshold * F.greatest(a.size, b.size) - 1e-9
+    enough = rest >= threshold / (1 + threshold) * (a.size + b.size) - 1e-9
+    return fits & enough & (apart <= (1 - threshold) / (1 + threshold) * (a.size + b.size) + 1e-9)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -138,21 +165,23 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
 
     unique = _lines(docs.join(_by_document(copies), "doc", "left")).where(F.col("at").isNull() | ~F.array_contains("at", F.col("line")))
     ranked = staged(_by_rarity(unique, _rarity(lines), threshold), "rare-words")
-    place = lambda side: F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line"))
+    a, b = _Entry("a"), _Entry("b")
 
-    family = _entries(ranked, F.lit(FAMILY_WORDS), "a")
-    earliest = family.groupBy("word").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    tried = family.join(earliest, "word").where((place("a") > place("b")) & _may_match("a", "b", threshold))
-    matched = _similar(tried.select(place("a").alias("later"), place("b").alias("earlier")), docs, threshold)
+    family = _Entry.named(_entries(ranked, F.lit(FAMILY_WORDS), F.lit(False)), "a")
+    first = F.struct("a_doc", "a_at", "a_even", "a_odd")
+    earliest = family.groupBy("word").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1")
+    earliest = earliest.select("word", *[F.col(f"first.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
+    tried = family.join(earliest, "word").where((a.id > b.id) & _may_match(a, b, threshold))
+    matched = _similar(tried.select(a.id.alias("later"), b.id.alias("earlier")), docs, threshold)
 
-    # The shorter line of a pair shares more of its words, so fewer of them need to be looked up.
+    # Both sides are the same entries, which are shuffled once.
     known = ranked.join(broadcast_if_small(matched.withColumn("known", F.lit(True))), ["doc", "line"], "left")
-    short = _entries(known, _leading(F.col("size"), 2 * threshold / (1 + threshold)), "a")
-    long = _entries(known, F.size("lead"), "b")
-    ordered = F.struct("a.size", "a.doc", "a.line") < F.struct("b.size", "b.doc", "b.line")
-    later_known = F.when(place("a") > place("b"), F.col("a.known")).otherwise(F.col("b.known"))
-    rest = short.join(long, "word").where(ordered & _may_match("a", "b", threshold) & later_known.isNull())
-    gone = _similar(rest.select(F.greatest(place("a"), place("b")).alias("later"), F.least(place("a"), place("b")).alias("earlier")), docs, threshold)
+    entries = _entries(known, F.size("lead"), F.col("known").isNotNull())
+    # The shorter line of a pair shares more of its words, so fewer of them need to be looked up.
+    shorter = (F.struct(a.size, a.doc, a.line) < F.struct(b.size, b.doc, b.line)) & (a.place < _leading(a.size, 2 * threshold / (1 + threshold)))
+    open_pair = ~F.when(a.id > b.id, a.known).otherwise(b.known)
+    rest = _Entry.named(entries, "a").join(_Entry.named(entries, "b"), "word").where(shorter & open_pair & _may_match(a, b, threshold))
+    gone = _similar(rest.select(F.greatest(a.id, b.id).alias("later"), F.least(a.id, b.id).alias("earlier")), docs, threshold)
     return copies.union(matched).union(gone)
 
 
