@@ -8,9 +8,9 @@ and only lines that share one of their rarest words, have fitting lengths and
 enough words left after the shared one are compared in full.
 
 Most of a large family of variants already matches the earliest line with one of
-the same rarest words. That is tried first, and only lines without such a match
-are sought among all others, so the work doesn't grow with the square of the
-family.
+the same rare words, or one of a few lines drawn from them. That is tried first,
+and only lines without such a match are sought among all others, so the work
+hardly grows with the square of the family.
 
 Everything runs as DataFrame operations. Words are compared by 64-bit hashes.
 Blank lines stay, null texts stay null, and documents without an id keep all
@@ -32,8 +32,14 @@ from feedlens.sources.tables import read_table
 
 # Words are counted by hash in so many slots; a shared slot only makes a word look more common.
 RARITY_SLOTS = 1 << 18
+# Lines of so many words have 128 parity bits instead of 64.
+LONG_LINE = 64
 # So many of its rarest words lead a line to the earliest line of its family.
 FAMILY_WORDS = 3
+# Rarity from which a word can hold a large family together: it occurs 16 times or more.
+FAMILY_RARITY = 12
+# In families beyond this size, so many lines are drawn to compare all others with.
+LARGE_FAMILY, DRAWN_LINES = 64, 12
 
 
 @contextmanager
@@ -74,18 +80,18 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _by_rarity(lines: DataFrame, common: Column, threshold: float) -> DataFrame:
-    """Per line its number of words, their 128 parity bits and the rarest of them, rarest first: doc, line, size, even, odd, lead.
+    """Per line its number of words, their parity bits (128 for long lines) and the rarest of them, rarest first: doc, line, size, all, half, lead.
 
     A similar line shares one of the words in ``lead``, however the others differ.
     """
     ranked = lambda code: F.shiftleft(F.get(common, code.bitwiseAND(RARITY_SLOTS - 1).cast("int")).cast("long"), 56).bitwiseOR(code.bitwiseAND((1 << 56) - 1))
-    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 1).bitwiseAND(63).cast("int"))
-    flipped = lambda half: lambda bits, code: F.when(code.bitwiseAND(1) == half, bits.bitwiseXOR(bit(code))).otherwise(bits)
-    parity = lambda half: F.aggregate("words", F.lit(0).cast("long"), flipped(half))
+    flipped = lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int")))
+    parity = lambda words: F.aggregate(words, F.lit(0).cast("long"), flipped)
     words = lines.select("doc", "line", line_words(F.col("content")).alias("words"))
     size = F.size("words")
     lead = F.slice(F.sort_array(F.transform("words", ranked)), 1, _leading(size, threshold))
-    return words.select("doc", "line", size.alias("size"), parity(0).alias("even"), parity(1).alias("odd"), lead.alias("lead"))
+    odd = F.when(size >= LONG_LINE, parity(F.filter("words", lambda code: code.bitwiseAND(64) == 0))).otherwise(0)
+    return words.select("doc", "line", size.alias("size"), parity("words").alias("all"), odd.alias("half"), lead.alias("lead"))
 
 
 def _leading(size: Column, share: float) -> Column:
@@ -94,26 +100,26 @@ def _leading(size: Column, share: float) -> Column:
 
 
 def _entries(lines: DataFrame, most: Column, known: Column) -> DataFrame:
-    """One narrow row for each of the first ``most`` leading words of each line: word, doc, at, even, odd.
+    """One narrow row for each of the first ``most`` leading words of each line: word, doc, at, all, half.
 
     ``word`` is a 40-bit hash; ``at`` packs line, size, whether the line is known
     to go, and the word's place. Sizes and places beyond their bits count as the
     largest that fits, which only lets more pairs through to the full comparison.
     """
-    words = lines.select("doc", "line", "size", "even", "odd", known.cast("long").alias("known"), F.posexplode(F.slice("lead", 1, most)).alias("place", "word"))
+    words = lines.select("doc", "line", "size", "all", "half", known.cast("long").alias("known"), F.posexplode(F.slice("lead", 1, most)).alias("place", "word"))
     line = F.shiftleft(F.col("line").cast("long"), 32)
     size = F.shiftleft(F.least("size", F.lit((1 << 23) - 1)).cast("long"), 9)
     at = line.bitwiseOR(size).bitwiseOR(F.shiftleft("known", 8)).bitwiseOR(F.least("place", F.lit(255)).cast("long"))
-    return words.select(F.col("word").bitwiseAND((1 << 40) - 1).alias("word"), "doc", at.alias("at"), "even", "odd")
+    return words.select(F.col("word").bitwiseAND((1 << 40) - 1).alias("word"), "doc", at.alias("at"), "all", "half")
 
 
 class _Entry:
     """The columns of one side of a join of entries, named by a prefix."""
 
-    columns = ["doc", "at", "even", "odd"]
+    columns = ["doc", "at", "all", "half"]
 
     def __init__(self, side: str):
-        self.doc, at, self.even, self.odd = (F.col(f"{side}_{c}") for c in self.columns)
+        self.doc, at, self.all, self.half = (F.col(f"{side}_{c}") for c in self.columns)
         self.line = F.shiftright(at, 32).cast("int")
         self.size = F.shiftright(at, 9).bitwiseAND((1 << 23) - 1).cast("int")
         self.known = F.shiftright(at, 8).bitwiseAND(1) == 1
@@ -128,11 +134,13 @@ class _Entry:
 def _may_match(a: _Entry, b: _Entry, threshold: float) -> Column:
     """Whether lengths fit, enough words follow the shared one in both lines, and their parity bits differ little enough.
 
-    Each word that only one of two lines has flips one bit, so the lines differ
-    in at least as many words as their bits do.
+    Each word that only one of two lines has flips one bit of all, so the lines
+    differ in at least as many words as their bits do. Long lines have half of
+    their words counted apart, since 64 bits would tell too few of them from each other.
     """
     rest = F.least(a.size - a.place, b.size - b.place)
-    apart = F.bit_count(a.even.bitwiseXOR(b.even)) + F.bit_count(a.odd.bitwiseXOR(b.odd))
+    every, half = a.all.bitwiseXOR(b.all), a.half.bitwiseXOR(b.half)
+    apart = F.when(F.least(a.size, b.size) >= LONG_LINE, F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))).otherwise(F.bit_count(every))
     fits = F.least(a.size, b.size) >= threshold * F.greatest(a.size, b.size) - 1e-9
     enough = rest >= threshold / (1 + threshold) * (a.size + b.size) - 1e-9
     return fits & enough & (apart <= (1 - threshold) / (1 + threshold) * (a.size + b.size) + 1e-9)
@@ -164,15 +172,23 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     copies = staged(keyed.join(firsts, ["key", "more"]).where(F.struct("doc", "line") != F.col("first")).select("doc", "line"), "line-copies")
 
     unique = _lines(docs.join(_by_document(copies), "doc", "left")).where(F.col("at").isNull() | ~F.array_contains("at", F.col("line")))
-    ranked = staged(_by_rarity(unique, _rarity(lines), threshold), "rare-words")
+    ranked = staged(_by_rarity(unique, _rarity(unique), threshold), "rare-words")
     a, b = _Entry("a"), _Entry("b")
 
-    family = _Entry.named(_entries(ranked, F.lit(FAMILY_WORDS), F.lit(False)), "a")
-    first = F.struct("a_doc", "a_at", "a_even", "a_odd")
+    shared = ranked.withColumn("lead", F.filter("lead", lambda word: F.shiftright(word, 56) >= FAMILY_RARITY))
+    family = _Entry.named(_entries(shared, F.lit(FAMILY_WORDS), F.lit(False)), "a")
+    first = F.struct("a_doc", "a_at", "a_all", "a_half")
     earliest = family.groupBy("word").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1")
-    earliest = earliest.select("word", *[F.col(f"first.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
-    tried = family.join(earliest, "word").where((a.id > b.id) & _may_match(a, b, threshold))
-    matched = _similar(tried.select(a.id.alias("later"), b.id.alias("earlier")), docs, threshold)
+    earliest = staged(earliest, "family-heads")
+    heads = earliest.select("word", *[F.col(f"first.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
+    tried = family.join(heads, "word").where((a.id > b.id) & _may_match(a, b, threshold))
+
+    large = family.join(broadcast_if_small(earliest.where(F.col("n") > LARGE_FAMILY).select("word")), "word")
+    drawn = large.groupBy("word").agg(F.array(*[F.min(F.struct(F.xxhash64("a_doc", "a_at", F.lit(k)).alias("draw"), first.alias("line"))) for k in range(DRAWN_LINES)]).alias("drawn"))
+    drawn = drawn.select("word", F.explode("drawn.line").alias("line")).select("word", *[F.col(f"line.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
+    met = large.join(broadcast_if_small(staged(drawn.distinct(), "drawn-lines")), "word").where((a.id != b.id) & _may_match(a, b, threshold))
+    pairs = tried.select(a.id.alias("later"), b.id.alias("earlier")).union(met.select(F.greatest(a.id, b.id), F.least(a.id, b.id)))
+    matched = _similar(pairs, docs, threshold)
 
     # Both sides are the same entries, which are shuffled once.
     known = ranked.join(broadcast_if_small(matched.withColumn("known", F.lit(True))), ["doc", "line"], "left")
