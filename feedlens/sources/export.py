@@ -10,7 +10,7 @@ with ``parse_ok = false`` so it can be quarantined. Texts are kept exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import strip_ws
@@ -137,10 +137,13 @@ def read_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by stored position (files in name order, then rows),
-    with a 0-based ``row_position``. Nothing is filtered or parsed first."""
-    ordered = df.orderBy(F.col(POSITION_FILE), F.col(POSITION_ROW)).limit(n)
-    from pyspark.sql import Window
+    with a 0-based ``row_position``. Nothing is filtered or parsed first.
 
-    return ordered.withColumn(
-        "row_position", (F.row_number().over(Window.orderBy(POSITION_FILE, POSITION_ROW)) - 1).cast("long")
-    )
+    Positions alone tell which files hold these rows; the texts are read from
+    those files only.
+    """
+    order = [F.col(POSITION_FILE), F.col(POSITION_ROW)]
+    files = {r[0] for r in df.select(*order).orderBy(*order).limit(n).collect()}
+    held = df.where(F.col(POSITION_FILE).isin(sorted(files))) if files else df.limit(0)
+    first = held.orderBy(*order).limit(n)
+    return first.withColumn("row_position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))

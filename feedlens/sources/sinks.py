@@ -73,16 +73,21 @@ def publish_run(spark: SparkSession, folder: str, path: str) -> None:
     Files keep the unique names that Spark gave them, so moving what a stopped
     attempt has left adds nothing twice.
     """
-    fs, outgoing = _fs(spark, f"{folder}/outgoing")
+    if path_exists(spark, f"{folder}/report/_SUCCESS") and path_exists(spark, f"{folder}/outgoing/_SUCCESS"):
+        move_files(spark, f"{folder}/outgoing", path)
+
+
+def move_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the part files of a written folder into the table at ``path``, and mark the folder as published when all are there."""
+    fs, source = _fs(spark, folder)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    if not (path_exists(spark, f"{folder}/report/_SUCCESS") and path_exists(spark, f"{folder}/outgoing/_SUCCESS")):
-        return
     target = hadoop_path(path)
     fs.mkdirs(target)
-    for file in fs.listStatus(outgoing):
-        if file.getPath().getName().startswith("part-") and not fs.rename(file.getPath(), hadoop_path(target, file.getPath().getName())):
+    for file in fs.listStatus(source):
+        name = file.getPath().getName()
+        if name.startswith("part-") and not fs.rename(file.getPath(), hadoop_path(target, name)):
             raise OSError(f"could not move {file.getPath()} into {path}")
-    fs.rename(hadoop_path(outgoing, "_SUCCESS"), hadoop_path(outgoing, "_PUBLISHED"))
+    fs.rename(hadoop_path(source, "_SUCCESS"), hadoop_path(source, "_PUBLISHED"))
 
 
 def run_folders(spark: SparkSession, path: str) -> list[str]:

@@ -1,9 +1,15 @@
 """Streaming jobs: unified feedback upkeep, daily volume, reply triage,
-negative alerts and incremental scoring."""
+negative alerts and incremental scoring.
+
+Streams that keep state do so in RocksDB, off the JVM heap, and write what
+changed to a log of one folder per micro-batch; ``compact_log`` keeps that short.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +27,6 @@ from feedlens.schemas import (
     OUTPUT_SCHEMA,
     RATINGS_SCHEMA,
     REPLIES_SCHEMA,
-    SOURCED_KEY,
     UNIFIED_COLUMNS,
 )
 from feedlens.session import scratch_path
@@ -29,6 +34,10 @@ from feedlens.sources import sinks
 from feedlens.sources.tables import Tables, read_stream_table
 
 BATCH_COLUMN = "_batch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A message has one user, who may become known only later, so the user isn't part of the key.
+UNIFIED_LOG_KEY = ["source_type", "message_id", "user_comment"]
 
 
 def _run_available(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -37,6 +46,27 @@ def _run_available(stream: DataFrame, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB; a restarted one keeps to the store it began with."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def _run_stateful(changes: DataFrame, checkpoint: str, handler) -> None:
+    """Process everything available, passing on the rows of each batch whose state changed, and stop."""
+    with _rocksdb_state(changes.sparkSession):
+        query = changes.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows into its own sub-folder; a replay overwrites it."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
@@ -56,6 +86,26 @@ def latest_per_key(log: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return keep_latest(log.select(*columns, BATCH_COLUMN), keys, [BATCH_COLUMN]).select(*columns)
 
 
+def compact_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> None:
+    """Gather the batches below ``path`` into one, keeping the newest row per key; the last batch stays as it is.
+
+    A stream may still replace its last batch, all earlier ones are final. The
+    gathered rows join the latest of these first, and only then the others are
+    set aside (below ``<path>.compacted``): at every moment the log tells the
+    same current table.
+    """
+    batches = sorted((int(name.split("=")[1]), name) for name in sinks.subfolders(spark, path) if name.startswith(f"{BATCH_COLUMN}="))[:-1]
+    if len(batches) < 2:
+        return
+    final = batches[-1][0]
+    gathered = scratch_path(spark, "compacted-log")
+    latest_per_key(read_batches(spark, path).where(F.col(BATCH_COLUMN) <= final), keys, columns).write.parquet(gathered)
+    sinks.move_files(spark, gathered, f"{path}/{batches[-1][1]}")
+    aside = f"{path.rstrip('/')}.compacted/to-{final}"
+    for _, name in batches[:-1]:
+        sinks.move_folder(spark, f"{path}/{name}", f"{aside}/{name}")
+
+
 def event_streams(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ratings and flags as one stream, tagged with their source."""
     ratings = read_stream_table(spark, tables_dir, "fact_chat_msg_feedback", RATINGS_SCHEMA, max_files_per_trigger)
@@ -83,14 +133,7 @@ def stream_daily_volume(events: DataFrame, path: str, checkpoint: str) -> None:
         F.count_if(~is_rating).alias("flags"),
         F.count_if(is_nonempty("comment")).alias("commented"),
     )
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run_stateful(counts, checkpoint, lambda df, batch_id: _write_batch(df, path, batch_id))
 
 
 DAILY_COLUMNS = ["day", "positive", "negative", "other_ratings", "flags", "commented"]
@@ -129,19 +172,12 @@ def stream_unified(spark: SparkSession, events: DataFrame, tables: Tables, path:
         rows = unify.conform_events(tagged, tables).select(*UNIFIED_COLUMNS)
         _write_batch(rows, path, batch_id)
 
-    query = (
-        newest.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run_stateful(newest, checkpoint, handle)
 
 
 def current_unified(spark: SparkSession, path: str) -> DataFrame:
     """The unified table as of the last processed batch."""
-    return latest_per_key(read_batches(spark, path), SOURCED_KEY, UNIFIED_COLUMNS)
+    return latest_per_key(read_batches(spark, path), UNIFIED_LOG_KEY, UNIFIED_COLUMNS)
 
 
 def stream_unified_feedback(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -220,14 +256,7 @@ def stream_alerts(scored: DataFrame, path: str, checkpoint: str) -> None:
             "alerts",
         )
     )
-    query = (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run_stateful(alerts, checkpoint, lambda df, batch_id: _write_batch(df, path, batch_id))
 
 
 def stream_negative_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

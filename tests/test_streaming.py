@@ -4,6 +4,7 @@ and restarts or replays add nothing."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,37 @@ def test_unified_stream_equals_batch(spark, split_dir, tmp_path):
     assert jobs.read_batches(spark, path).count() == before
 
 
+def test_compacted_log_tells_the_same_table_and_the_stream_goes_on(spark, split_dir, tmp_path):
+    tables = tmp_path / "tables"
+    shutil.copytree(split_dir, tables)
+    held_back = []
+    for name in EVENT_TABLES:
+        last = sorted(f for f in os.listdir(tables / f"{name}.parquet") if f.endswith(".parquet"))[-1]
+        held_back.append((tables / f"{name}.parquet" / last, tmp_path / f"{name}-{last}"))
+        shutil.move(*held_back[-1])
+    t, path, ckpt = Tables(spark, str(tables)), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    run = lambda: jobs.stream_unified(spark, jobs.event_streams(spark, str(tables), 1), t, path, ckpt)
+    run()
+    before, batches = rows_of_spark(jobs.current_unified(spark, path)), len(os.listdir(path))
+    jobs.compact_log(spark, path, jobs.UNIFIED_LOG_KEY, jobs.UNIFIED_COLUMNS)
+    assert len(os.listdir(path)) == 2 < batches
+    assert rows_of_spark(jobs.current_unified(spark, path)) == before
+    for place, kept in held_back:
+        shutil.move(kept, place)
+    run()
+    assert_same_rows(jobs.current_unified(spark, path), duck(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), model.UNIFIED_FEEDBACK_SQL))
+    assert "rocksdb" in "".join(f.read_text(errors="ignore") for f in (tmp_path / "ckpt" / "offsets").iterdir() if f.is_file()).lower()
+
+
+def test_a_user_who_becomes_known_replaces_the_earlier_row(spark, tmp_path):
+    row = (None, "text", "slow", "user_flag", None, None, 4, 5, "flag")
+    columns = [c for c in jobs.UNIFIED_COLUMNS if c != "user_id"]
+    for batch, user in enumerate([None, 17]):
+        rows = spark.createDataFrame([row], ", ".join(f"{c} {'long' if c.endswith('_id') else 'string'}" for c in columns))
+        jobs._write_batch(rows.withColumn("user_id", F.lit(user).cast("long")), str(tmp_path), batch)
+    assert [r["user_id"] for r in jobs.current_unified(spark, str(tmp_path)).collect()] == [17]
+
+
 def test_daily_counts_stream(spark, split_dir, tmp_path):
     path, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
     jobs.stream_daily_volume(jobs.event_streams(spark, split_dir, 1), path, ckpt)
