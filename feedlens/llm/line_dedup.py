@@ -34,7 +34,7 @@ from feedlens.sources.tables import read_table
 RARITY_SLOTS = 1 << 18
 # Lines of so many words have 128 parity bits instead of 64.
 LONG_LINE = 64
-# So many of its rarest words lead a line to the earliest line of its family.
+# So many of its leading words take a line to the earliest line of its family.
 FAMILY_WORDS = 3
 # Rarity from which a word can hold a large family together: it occurs 16 times or more.
 FAMILY_RARITY = 12
@@ -175,7 +175,9 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     ranked = staged(_by_rarity(unique, _rarity(unique), threshold), "rare-words")
     a, b = _Entry("a"), _Entry("b")
 
+    # Variants differ by rare words and share the more common of their leading ones.
     shared = ranked.withColumn("lead", F.filter("lead", lambda word: F.shiftright(word, 56) >= FAMILY_RARITY))
+    shared = shared.withColumn("lead", F.array_distinct(F.concat(F.slice("lead", 1, 1), F.slice("lead", F.greatest(F.size("lead") - FAMILY_WORDS + 2, F.lit(1)), FAMILY_WORDS - 1))))
     family = _Entry.named(_entries(shared, F.lit(FAMILY_WORDS), F.lit(False)), "a")
     first = F.struct("a_doc", "a_at", "a_all", "a_half")
     earliest = family.groupBy("word").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -19,18 +19,23 @@ A null or empty text is one end token. Repeated rows are packed each.
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedlens.llm.staging import staged
+from feedlens.llm.textbytes import release_memory
 from feedlens.sources.tables import read_table
 
 CAPACITY = 2048
@@ -38,23 +43,39 @@ END_ID = 0
 PART_TOKENS = 8_000_000
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encoders: dict[int, tiktoken.Encoding] = {}
+# White space of this length makes the fast encoder run out of stack.
+LONGEST_BLANK = 100_000
+END_TEXT = "<|endoftext|>"
+_encoders: dict[int, Callable[[str], list[int]]] = {}
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-pair encoder from the lines of a rank file (base64 token, rank); built once per process."""
+def encoder(ranks: bytes, vocabulary: str) -> Callable[[str], list[int]]:
+    """Encode text with a byte-pair vocabulary, given as the lines of a rank file and as a tokenizer's JSON; built once per process.
+
+    Both forms give the same ids and the first is much faster, but only the
+    second takes ``END_TEXT`` for one token and endures very long blanks.
+    """
     key = zlib.crc32(ranks)
     if key not in _encoders:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        exact = functools.cache(lambda: Tokenizer.from_str(vocabulary))
+        blank = re.compile(rf"\s{{{LONGEST_BLANK}}}")
+
+        def encode(text: str) -> list[int]:
+            if END_TEXT in text or (len(text) > LONGEST_BLANK and blank.search(text)):
+                return exact().encode(text, add_special_tokens=False).ids
+            return fast(text)
+
+        _encoders[key] = encode
     return _encoders[key]
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, vocabulary: str, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
     """Tokenize documents and cut those beyond ``capacity``: one row per piece with its start, length and token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks, vocabulary)
         for batch in batches:
             rows, found, flat = [], [], array("i")
             for row, text in enumerate(batch.column(1)):
@@ -68,6 +89,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_col
             piece, start, length = np.array(found, np.int64).reshape(-1, 3).T
             tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(np.frombuffer(flat, np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), tokens], names=["id", "piece", "start", "length", "ids"])
+        release_memory()
 
     rows = docs.select(F.col(id_column).alias("id"), "text")
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids array<int>")
@@ -124,14 +146,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.join(table, own).select(*pieces.columns, (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
+def pack_documents(docs: DataFrame, folder: str | None = None, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
     """Tokenize and pack ``docs``: each piece with its token ids, its sequence and its offset there.
 
-    ``ranks_path`` names the rank file of a byte-level vocabulary, by default the one in ``TOKENIZER_DIR``.
+    ``folder`` holds both files of a byte-level vocabulary, by default the one that ``TOKENIZER_DIR`` names.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
-    return pack(token_pieces(docs, ranks, capacity, id_column), capacity).withColumnRenamed("id", id_column)
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    ranks, vocabulary = (files / "byte_bpe_50k.tiktoken").read_bytes(), (files / "byte_bpe_50k.json").read_text()
+    return pack(token_pieces(docs, ranks, vocabulary, capacity, id_column), capacity).withColumnRenamed("id", id_column)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

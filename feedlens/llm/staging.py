@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.textbytes import release_memory
 from feedlens.operators.similar_sets import components
 from feedlens.session import staged
 
@@ -42,3 +43,5 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
     if rest:
         table = pa.Table.from_batches(rest)
         yield table, cut(table)
+        del table, rest
+    release_memory()

@@ -7,6 +7,7 @@ objects: a word is a pair of byte positions, its identity a 64-bit hash.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -88,6 +89,14 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(raw, at - at[0])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps idle Python workers, with all they once took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, most_rows: int = BLOCK_ROWS) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least and ``most_rows`` at most."""
     for batch in batches:
@@ -100,6 +109,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             piece = batch.slice(start, stop - start)
             yield piece, texts_of(piece.column(i))
             start = stop
+    release_memory()
 
 
 def words_of(texts: Texts, separators: np.ndarray = SPACES, fold: np.ndarray | None = None, stems: tuple[int, ...] = ()) -> Words:
