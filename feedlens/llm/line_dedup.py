@@ -39,7 +39,7 @@ FAMILY_WORDS = 3
 # Rarity from which a word can hold a large family together: it occurs 16 times or more.
 FAMILY_RARITY = 12
 # In families beyond this size, so many lines are drawn to compare all others with.
-LARGE_FAMILY, DRAWN_LINES = 64, 12
+LARGE_FAMILY, DRAWN_LINES = 1000, 32
 
 
 @contextmanager
