@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.staging import components, staged, whole_groups
-from feedlens.llm.textbytes import LOWER, SPACES, mix, shingles_of, text_blocks, words_of
+from feedlens.llm.textbytes import LOWER, SMALL_BLOCK, SPACES, mix, shingles_of, text_blocks, words_of
 from feedlens.sources.tables import read_table
 
 COORDINATES = 128
@@ -33,7 +33,7 @@ DEPTH = 3
 LEAF_ROWS = 2000
 BLOCK_SETS = 500
 #: Sketches and trees take memory by rows, however short the texts.
-SKETCH_ROWS = 1000
+SKETCH_ROWS = 500
 
 
 def trees_for(recall: float) -> int:
@@ -96,7 +96,7 @@ def shingle_sets(docs: DataFrame, trees: int, threshold: float) -> DataFrame:
     """Per document (id, text): a 128-bit key of its shingle set, the set's size, a short sketch and its leaves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, most_rows=SKETCH_ROWS):
+        for batch, texts in text_blocks(batches, size=SMALL_BLOCK, most_rows=SKETCH_ROWS):
             n = len(texts)
             sets, owner = _distinct(*shingles_of(words_of(texts, SPACES, LOWER), n))
             size = np.bincount(owner, minlength=n)
@@ -216,7 +216,7 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_blocks(batches):
+    for batch, texts in text_blocks(batches, size=SMALL_BLOCK):
         sets, owner = _distinct(*shingles_of(words_of(texts, SPACES, LOWER), len(texts)))
         cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([sets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])], names=["id", "label", "shingles"])

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 1 << 16
+#: For operators that need many times the memory of their text.
+SMALL_BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
