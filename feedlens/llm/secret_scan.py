@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.staging import staged
-from feedlens.llm.textbytes import Texts, text_blocks, words_of
+from feedlens.llm.textbytes import Texts, release_memory, text_blocks, words_of
 from feedlens.sources.tables import read_table
 
 LEAST = 20
@@ -246,7 +246,9 @@ def redact_secrets(docs: DataFrame, model: SecretFilter) -> DataFrame:
 
 def trained_filter(docs: DataFrame) -> SecretFilter:
     """A filter trained from the findings in ``docs`` that their surroundings settle."""
-    return train_secret_filter(labelled_findings(docs), docs)
+    trained = train_secret_filter(labelled_findings(docs), docs)
+    release_memory()
+    return trained
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
