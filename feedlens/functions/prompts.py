@@ -40,6 +40,13 @@ def render_prompt(system_message: str | Column, user_comment: str | Column, temp
     return F.format_string(template, text_or_empty(system_message), text_or_empty(user_comment))
 
 
+def with_examples(prompt: Column, examples: str | Column) -> Column:
+    """Put ``examples``, an array of (user_comment, labels...), before a prompt; without any it stays as it is."""
+    shown = F.transform(col_(examples), lambda e: F.concat(F.lit("User comment:\n"), e["user_comment"], F.lit("\nLabels: "), F.to_json(e.dropFields("user_comment")), F.lit("\n\n")))
+    lead = F.lit("These comments were labelled earlier. Label alike comments alike.\n\n")
+    return F.when(F.size(col_(examples)) > 0, F.concat(lead, F.array_join(shown, ""), prompt)).otherwise(prompt)
+
+
 # Places in a stored template that a row's texts go to.
 _SLOTS = r"\{(?:system_message|user_comment)\}"
 
