@@ -1,22 +1,27 @@
 """Finds credentials in text and removes false positives with a random forest.
 
-Every unbroken string of ``LEAST`` or more token characters is a finding, and so
-is the whole quoted value after a name such as ``password``, of any length and
-with any characters. The forest judges it by its length, how its characters follow each other compared
-with ordinary words, how much of it is made of dictionary words, signs of a
-path or address, and the words next to it. It is trained from labelled findings.
-Where no reviewed findings exist, ``labelled_findings`` takes those from the
-texts themselves whose surroundings settle the matter: a quoted value assigned
-to a name such as ``token`` or ``password`` is a credential, a string amid plain
-prose is not.
-
-A null or empty text has no findings. Repeated rows have each their own.
-Without labelled findings of both kinds nothing is taken for a credential.
+Every unbroken string of ``LEAST`` or more token characters is a finding. So are,
+at any length and with any characters, the value after a name such as
+``password`` and the password in an address. The forest judges a finding by its
+length, how its characters follow each other compared with ordinary words, how
+much of it is made of dictionary words, signs of a path or address, and the words
+next to it. It is trained from labelled findings: those in the texts whose
+surroundings settle the matter (a quoted value assigned to a credential's name is
+one, a string amid plain prose is not), and made ones, which set credentials,
+hashes, ids, paths and the like in their usual forms between words of the texts.
+Reviewed findings can be passed as well.
+
+A null or empty text has no findings. Repeated rows have each their own. Where
+findings overlap, each byte belongs to the first. Without any words to learn from
+nothing is taken for a credential.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,42 +32,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.staging import staged
-from feedlens.llm.textbytes import Texts, release_memory, text_blocks, words_of
+from feedlens.llm.textbytes import Texts, release_memory, text_blocks, texts_of, words_of
 from feedlens.sources.tables import read_table
 
 LEAST = 20
 BEFORE, BEHIND = 48, 12
 DECISION = 0.5
+DICTIONARY_WORDS = 3000
+MOST_HELD = 200_000
 REDACTED = "[secret]"
 OUTSIDE = np.array([not (chr(b).isalnum() and b < 128 or chr(b) in "_-+/=") for b in range(256)])
-ASSIGNED = re.compile(rb"\b([a-z_]*(?:token|secret|password|passwd|pwd|api_?key|credential)[a-z_]*)[\"']?\s*[=:]\s*[\"']$", re.IGNORECASE)
-OPENED = re.compile(rb"[=:]\s*[\"']")
+NAME = rb"(?:token|secret|password|passwd|pwd|api_?key|access_?key|credential)[a-z0-9_-]*[\"']?\s*"
+NAMED = re.compile(NAME + rb"$", re.IGNORECASE)
+ASSIGNED = re.compile(NAME + rb"[=:]\s*[\"']$", re.IGNORECASE)
+# What may introduce a credential without a sign, so that such a string settles nothing.
+INTRODUCED = re.compile(rb"(?:bearer|basic|key|token|secret|password)\W*$|[=:\"'@/]\s*$", re.IGNORECASE)
+SIGN = re.compile(rb"[=:](?:\s*([\"'])|[ \t]*(?=[^\s\"'=:]))")
 # What follows an opening quote up to the closing one, on the same line.
 QUOTED = {quote: re.compile(rb"(?:\\[^\r\n]|[^\\\r\n%c])+(?=%c)" % (quote, quote)) for quote in b"\"'"}
+PLAIN = re.compile(rb"[^\s\"'<>,;]+")
+ADDRESS = re.compile(rb"://[^\s:/@\"'<>]*:([^\s/@\"'<>]+)@")
 WORD = re.compile(rb"[A-Za-z]{2,}")
 CLASS = np.array([0 if chr(b).islower() else 1 if chr(b).isupper() else 2 if chr(b).isdigit() else 3 for b in range(128)] + [3] * 128)
 
 
-def assigned_values(texts: Texts) -> Iterator[tuple[int, int]]:
-    """First and last byte of the quoted values that are assigned to the name of a credential."""
+# Usual forms of credentials and of harmless strings, by the kind of value in them; WORD stands for any word.
+CREDENTIALS = {
+    "password": ['password = "{}"', "password: {}", "passwd={}", "pwd='{}'", "db_password: {}", "https://WORD:{}@example.org/", "postgres://WORD:{}@WORD/main", "WORD://WORD:{}@WORD.WORD/"],
+    "key": ['api_key = "{}"', "export API_KEY={}", "access_key: {}", "aws_secret_access_key = {}", "client_secret={}", "Authorization: Bearer {}", 'token = "{}"', "token: {}"],
+}
+HARMLESS = {
+    "hex": ["commit {}", 'commit: "{}"', "sha256:{}", 'checksum = "{}"', "digest: {}", 'id: "{}"', '"object_id": "{}"', "hash={}", "revision {}", 'etag: "{}"'],
+    "uuid": ["request_id={}", 'id: "{}"', "session {}", "{}"],
+    "path": ["see {}", "https://example.org{}", 'file = "{}"', "{}"],
+    "identifier": ["call {}", "name: {}", 'function = "{}"', "{}"],
+    "word": ["password: {}", "the secret: {}", "token: {}", "credentials: {}"],
+    "number": ["max_tokens = {}", "tokens: {}", "password_length={}"],
+    "image": ["data:image/png;base64,{}"],
+}
+
+
+def named_values(texts: Texts) -> Iterator[tuple[int, int]]:
+    """First and last byte of the values assigned to the name of a credential, and of passwords in addresses."""
     data, done = texts.data.tobytes(), 0
-    for opened in OPENED.finditer(data):
-        text = int(np.searchsorted(texts.offsets, opened.start(), "right")) - 1
-        low, high, start = int(texts.offsets[text]), int(texts.offsets[text + 1]), opened.end()
-        if done <= opened.start() and start < high and ASSIGNED.search(data[max(low, start - BEFORE) : start]):
-            if value := QUOTED[data[start - 1]].match(data, start, high):
+
+    def text_around(at: int) -> tuple[int, int]:
+        text = int(np.searchsorted(texts.offsets, at, "right"))
+        return int(texts.offsets[text - 1]), int(texts.offsets[text])
+
+    for sign in SIGN.finditer(data):
+        at, start = sign.start(), sign.end()
+        if at < done or not NAMED.search(data, max(0, at - BEFORE), at):
+            continue
+        low, high = text_around(at)
+        if start < high and NAMED.search(data, max(low, at - BEFORE), at):
+            if value := (QUOTED[data[start - 1]] if sign[1] else PLAIN).match(data, start, high):
                 done = value.end()
                 yield value.span()
+    for address in ADDRESS.finditer(data):
+        if address.end() <= text_around(address.start())[1]:
+            yield address.span(1)
 
 
 def findings(texts: Texts) -> Iterator[tuple[int, int, int, bytes, bytes, bytes]]:
-    """Long unbroken strings and assigned values: text, first and last byte in it, the string, and the bytes around it.
+    """Long unbroken strings and named values: text, first and last byte in it, the string, and the bytes around it.
 
-    They come in order. A string within an assigned value follows that value.
+    They come in order. A string within a named value follows that value; one
+    that holds both name and value is left out in favour of the value.
     """
     words = words_of(texts, OUTSIDE)
-    long = words.ends - words.starts >= LEAST
-    spans = {*zip(words.starts[long].tolist(), words.ends[long].tolist()), *assigned_values(texts)}
+    named = np.array(sorted(named_values(texts)), np.int64).reshape(-1, 2)
+    # The first named value that begins behind the start of each string.
+    inner = np.append(named[:, 0], np.iinfo(np.int64).max)[np.searchsorted(named[:, 0], words.starts, "right")]
+    long = (words.ends - words.starts >= LEAST) & (inner >= words.ends)
+    spans = {*zip(words.starts[long].tolist(), words.ends[long].tolist()), *map(tuple, named.tolist())}
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         text = int(np.searchsorted(texts.offsets, start, "right")) - 1
         low, high = int(texts.offsets[text]), int(texts.offsets[text + 1])
@@ -77,11 +120,11 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
         for _, texts in text_blocks(batches):
             rows, last = [], (-1, 0)
             for text, _, end, value, before, behind in findings(texts):
-                if (text, end) <= last:  # part of an assigned value
+                if (text, end) <= last:  # part of a named value
                     continue
                 last = text, end
                 assigned = bool(ASSIGNED.search(before)) and behind[:1] in (b'"', b"'")
-                if assigned or not re.search(rb"[=:\"'@/]\s*$", before):
+                if assigned or len(value) >= LEAST and not INTRODUCED.search(before):
                     rows.append((value, before, behind, assigned))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["value", "before", "behind", "is_secret"])
@@ -89,6 +132,74 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "value binary, before binary, behind binary, is_secret boolean")
 
 
+def made_findings(words: list[str], each: int, seed: int = 19) -> list[tuple[bytes, bytes, bytes, bool]]:
+    """Findings in made texts, ``each`` for every usual form: value, before, behind, is_secret."""
+    draw = random.Random(seed)
+    letters, digits = string.ascii_letters, string.digits
+    some = lambda signs, low, high: "".join(draw.choices(signs, k=draw.randint(low, high)))
+    hexed = lambda: "".join(draw.choices("0123456789abcdef", k=draw.choice([24, 32, 40, 64])))
+    coded = lambda low, high: some(letters + digits + "+/", low, high) + draw.choice(["", "="])
+    values = {
+        "password": lambda: draw.choice([some(letters + digits + "!#$%&*.?^~", 8, 20), draw.choice(words) + some(digits + "!#$%", 2, 5)]),
+        "key": lambda: draw.choice([hexed, lambda: some(letters + digits, 20, 48), lambda: some(letters, 2, 4) + "_" + some(letters + digits, 20, 40), lambda: coded(30, 60)])(),
+        "hex": hexed,
+        "uuid": lambda: str(uuid.UUID(int=draw.getrandbits(128))),
+        "path": lambda: "".join("/" + w for w in draw.choices(words, k=draw.randint(4, 8))),
+        "identifier": lambda: draw.choice(["_", "-", ""]).join(draw.choices(words, k=draw.randint(4, 7))),
+        "word": lambda: draw.choice(words),
+        "number": lambda: some(digits, 1, 5),
+        "image": lambda: coded(60, 200),
+    }
+    texts, spans = [], []
+    for is_secret, forms in ((True, CREDENTIALS), (False, HARMLESS)):
+        for kind, form in [(kind, form) for kind, own in forms.items() for form in own for _ in range(each)]:
+            lead, tail = re.sub("WORD", lambda _: draw.choice(words), form).split("{}")
+            lead, value = " ".join([*draw.choices(words, k=5), lead]), values[kind]()
+            texts.append(lead + value + " ".join([tail, *draw.choices(words, k=3)]))
+            spans.append((len(lead), len(lead) + len(value), is_secret))
+    found = findings(texts_of(pa.array(texts)))
+    return [(value, before, behind, spans[text][2] and start < spans[text][1] and end > spans[text][0]) for text, start, end, value, before, behind in found]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word of ASCII letters occurs in all texts, in lower case: (word, n)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array([w.decode() for w in seen], pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+        for _, texts in text_blocks(batches):
+            data, offsets = texts.data.tobytes().lower(), texts.offsets.tolist()
+            for start, end in zip(offsets, offsets[1:]):
+                seen.update(WORD.findall(data, start, end))
+            if len(seen) > MOST_HELD:
+                yield rows()
+                seen.clear()
+        yield rows()
+
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def letter_pairs(counted: DataFrame) -> np.ndarray:
+    """How often each byte follows another within the ``counted`` words (word, n), as a 256 x 256 array."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << 16)
+        for batch in batches:
+            words = texts_of(batch.column(0))
+            codes, sizes = words.data.astype(np.int64), np.diff(words.offsets)
+            if len(codes) > 1:
+                weights = np.repeat(batch.column(1).to_numpy(), sizes).astype(float)
+                weights[words.offsets[1:][sizes > 0] - 1] = 0  # the last letter of a word has none behind it
+                sums += np.bincount(codes[:-1] * 256 + codes[1:], weights[:-1], 1 << 16)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["pair", "n"])
+
+    pairs = np.zeros(1 << 16)
+    for row in counted.mapInArrow(run, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    return pairs.reshape(256, 256)
+
+
 @dataclass
 class SecretFilter:
     """Statistics of ordinary words and a forest of decision trees, each an array of (feature, cut, left, right, share)."""
@@ -115,6 +226,8 @@ class SecretFilter:
             near[-1] if near else self.usual,
             near[0] if near else self.usual,
             before.endswith((b'"', b"'")) + behind.startswith((b'"', b"'")),
+            before.rstrip(b" \"'").endswith((b"=", b":")),
+            behind.startswith(b"@"),
         ]
 
     def covered(self, value: bytes) -> float:
@@ -162,32 +275,31 @@ def _grow(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int) ->
     return np.array(nodes, float)
 
 
-def train_secret_filter(labelled: DataFrame, words: DataFrame, max_findings: int = 3000, max_texts: int = 500, trees: int = 25, depth: int = 6) -> SecretFilter:
+def train_secret_filter(labelled: DataFrame, words: DataFrame, max_findings: int = 3000, made: int = 40, trees: int = 25, depth: int = 8) -> SecretFilter:
     """Train from ``labelled`` (value, before, behind, is_secret) and the plain texts of ``words``.
 
-    Samples of about ``max_findings`` findings of either kind are used, and of
-    about ``max_texts`` texts for the statistics of ordinary words.
+    A sample of about ``max_findings`` findings of either kind is used, with
+    ``made`` more for every usual form of credentials and harmless strings.
+    Ordinary words are counted over all texts; the most common ones form the
+    dictionary.
     """
+    counted = staged(word_counts(words), "ordinary-words")
+    common = [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()]
     known = staged(labelled.where("is_secret is not null and value is not null"), "labelled-findings")
     shares = {r["is_secret"]: min(1.0, max_findings / r["n"]) for r in known.groupBy("is_secret").agg(F.count("*").alias("n")).collect()}
-    rows = known.sampleBy("is_secret", shares, seed=13).collect()
-    y = np.array([r["is_secret"] for r in rows], float)
+    rows = [tuple(bytes(r[c] or b"") for c in ("value", "before", "behind")) + (r["is_secret"],) for r in known.sampleBy("is_secret", shares, seed=13).collect()]
+    rows += made_findings(common, made) if common else []
+    y = np.array([row[3] for row in rows], float)
     if len(set(y)) < 2:
         return SecretFilter()
-    share = min(1.0, max_texts / max(1, words.count()))
-    texts = [r["text"] or "" for r in words.select("text").sample(share, seed=13).collect()]
-    seen = Counter(w.lower() for text in texts for w in WORD.findall(text.encode()))
-    pairs = np.ones((256, 256))
-    for word, n in seen.items():
-        codes = np.frombuffer(word, np.uint8)
-        np.add.at(pairs, (codes[:-1], codes[1:]), n)
-    own = SecretFilter(np.log(pairs / pairs.sum(1, keepdims=True)), frozenset(w for w, n in seen.most_common(3000) if len(w) > 2), usual=float(y.mean()))
+    pairs = letter_pairs(counted) + 1
+    own = SecretFilter(np.log(pairs / pairs.sum(1, keepdims=True)), frozenset(w.encode() for w in common if len(w) > 2), usual=float(y.mean()))
     near: dict[bytes, list[float]] = {}
-    for row, label in zip(rows, y):
-        for word in WORD.findall(bytes(row["before"] or b""))[-2:]:
+    for (_, before, _, _), label in zip(rows, y):
+        for word in WORD.findall(before)[-2:]:
             near.setdefault(word.lower(), []).append(label)
     own.neighbours = {w: (sum(v) + 5 * own.usual) / (len(v) + 5) for w, v in near.items() if len(v) > 4}
-    x = np.array([own.features(*(bytes(r[c] or b"") for c in ("value", "before", "behind"))) for r in rows])
+    x = np.array([own.features(*row[:3]) for row in rows], float)
     rng = np.random.default_rng(41)
     own.trees = [_grow(x, y, rng, depth) for _ in range(trees)]
     return own
@@ -198,11 +310,11 @@ def _judged(texts: Texts, model: SecretFilter) -> list[tuple[int, int, int, floa
     found = list(findings(texts))
     if not found or not model.trees:
         return []
-    scores = model.score(np.array([model.features(*row[3:]) for row in found]))
+    scores = model.score(np.array([model.features(*row[3:]) for row in found], float))
     judged, last = [], (-1, 0)
     for (text, start, end, *_), score in zip(found, scores):
         if score >= DECISION and (text, end) > last:
-            judged.append((text, start, end, float(score)))
+            judged.append((text, max(start, last[1]) if text == last[0] else start, end, float(score)))
             last = text, end
     return judged
 
@@ -245,7 +357,7 @@ def redact_secrets(docs: DataFrame, model: SecretFilter) -> DataFrame:
 
 
 def trained_filter(docs: DataFrame) -> SecretFilter:
-    """A filter trained from the findings in ``docs`` that their surroundings settle."""
+    """A filter trained from the findings in ``docs`` that their surroundings settle, and from made ones."""
     trained = train_secret_filter(labelled_findings(docs), docs)
     release_memory()
     return trained
