@@ -3,9 +3,12 @@
 Each word is the sum of rows of a hashed embedding table, one for the word and
 one for each of its leading parts, so that inflected forms share what they
 have in common. Filters spanning one, two and three words slide over the text, the strongest response of each
-filter is kept, and a logistic layer turns these into a score. The network is
-trained in numpy on a bounded sample of labelled documents; scoring runs on
-the executors over whole texts.
+filter is kept, and a logistic layer turns these into a score.
+
+All labelled documents are learned from. They are dealt into parts of a few
+thousand; every part trains its own copy of the network on the executors, the
+mean of the copies is the start of the next round. A fifth of each part is kept
+back to calibrate the score. Scoring runs on the executors over whole texts.
 
 A null text counts as empty; an empty text gets the score of a text without any
 response. Repeated rows are scored alike. Without labelled rows of both classes
@@ -15,6 +18,7 @@ the model scores every text 0 and rejects nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.staging import broadcast_if_small, staged, whole_groups
 from feedlens.llm.textbytes import LOWER, NON_WORD, SMALL_BLOCK, Texts, release_memory, text_blocks, words_of
 from feedlens.sources.tables import read_table
 
@@ -32,8 +37,11 @@ FILTERS = 8
 STEMS = (4, 5, 6)
 PAD = max(WIDTHS)
 DECISION = 0.7
-MAX_DOCUMENTS = 3000
 TRAINING_BLOCK = 1 << 18
+# So many labelled documents train one copy of the network.
+PART_DOCUMENTS = 3000
+# How often the copies are brought together, if there are several.
+ROUNDS = 3
 
 
 def word_rows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +76,18 @@ class ToxicityModel:
         filters = [rng.normal(0, 0.5, (w, DIMS, FILTERS)).astype(np.float32) for w in WIDTHS]
         return cls(words, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), rng.normal(0, 0.5, len(WIDTHS) * FILTERS).astype(np.float32))
 
+    def weights(self) -> np.ndarray:
+        """All weights as rows of ``DIMS`` values, those of the embedding table first."""
+        return np.concatenate([part.reshape(-1, DIMS) for part in (self.words, self.out, self.bias, *self.filters)])
+
+    def take_weights(self, places: np.ndarray, rows: np.ndarray) -> None:
+        """Replace some rows of ``weights``."""
+        weights, start = self.weights(), 0
+        weights[places] = rows
+        for part in (self.words, self.out, self.bias, *self.filters):
+            part[:] = weights[start : start + part.size // DIMS].reshape(part.shape)
+            start += part.size // DIMS
+
     def responses(self, rows: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
         """Response of every filter at every word, for each width; windows that reach into the next text are ruled out."""
         x = sum(self.words[ids] for ids in rows)
@@ -143,65 +163,106 @@ def _fit(model: ToxicityModel, rows: np.ndarray, begins: np.ndarray, chosen: np.
             model.words[-1] = 0
 
 
-def _calibrate(model: ToxicityModel, logits: np.ndarray, y: np.ndarray, langs: np.ndarray, least: int = 10) -> None:
-    """Fit a logistic curve to held-back logits, shifted so that errors are fewest at ``DECISION``; then one threshold per language."""
+def _calibrate(model: ToxicityModel, logits: np.ndarray, y: np.ndarray, langs: np.ndarray, n: np.ndarray, least: int = 10) -> None:
+    """Fit a logistic curve to held-back logits, each seen ``n`` times, shifted so that errors are fewest at ``DECISION``; then one threshold per language."""
     scale, shift = 1.0, 0.0
-    goal = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+    toxic, clean = n * y, n * (1 - y)
+    goal = np.where(y == 1, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / (clean.sum() + 2))
     for _ in range(60):
         p = _sigmoid(scale * logits + shift)
-        w = p * (1 - p) + 1e-6
-        grad = np.array([((p - goal) * logits).sum(), (p - goal).sum()])
+        w = n * (p * (1 - p) + 1e-6)
+        grad = np.array([(n * (p - goal) * logits).sum(), (n * (p - goal)).sum()])
         curve = np.array([[(w * logits**2).sum(), (w * logits).sum()], [(w * logits).sum(), w.sum()]]) + np.eye(2) * 1e-3
         step = np.clip(np.linalg.solve(curve, grad), -1, 1)
         scale, shift = scale - step[0], shift - step[1]
     ranked = np.argsort(logits)
-    wrong = np.concatenate([[0], np.cumsum(y[ranked])]) + np.concatenate([np.cumsum((1 - y[ranked])[::-1])[::-1], [0]])
-    best = np.flatnonzero(wrong == wrong.min())
     edges = np.concatenate([[logits.min() - 1], logits[ranked], [logits.max() + 1]])
+    wrong = np.concatenate([[0], np.cumsum(toxic[ranked])]) + np.concatenate([np.cumsum(clean[ranked][::-1])[::-1], [0]])
+    wrong = np.where(edges[:-1] < edges[1:], wrong, np.inf)
+    best = np.flatnonzero(wrong == wrong.min())
     cut = (edges[best[len(best) // 2]] + edges[best[len(best) // 2] + 1]) / 2
     model.scale, model.shift = float(scale), float(np.log(DECISION / (1 - DECISION)) - scale * cut)
     scores = _sigmoid(model.scale * logits + model.shift)
     for lang in set(langs) - {None}:
         own = langs == lang
-        if min(y[own].sum(), (1 - y[own]).sum()) >= least:
+        if min(toxic[own].sum(), clean[own].sum()) >= least:
             cuts = np.linspace(0.3, 0.9, 25)
-            wrong = [((scores[own] >= c) != y[own]).sum() for c in cuts]
+            wrong = [n[own][(scores[own] >= c) != y[own]].sum() for c in cuts]
             best = cuts[np.array(wrong) == min(wrong)]
             model.thresholds[lang] = float(best[np.abs(best - DECISION).argmin()])
 
 
-def train_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, epochs: int = 15) -> ToxicityModel:
-    """Train on ``labelled`` (text, lang, toxic), of which a uniform sample of at most ``max_documents`` rows is used.
+def train_toxicity(labelled: DataFrame, epochs: int = 15) -> ToxicityModel:
+    """Train on all rows of ``labelled`` (text, lang, toxic) that have a label.
 
-    Rows without a label are ignored. A fifth of the sample is kept back to
-    calibrate the score and the thresholds by language.
+    Further columns, such as an id, help to deal out equal texts evenly.
     """
-    model = _trained(labelled, max_documents, epochs)
+    labelled = labelled.where("toxic is not null")
+    count = max(1, round(labelled.count() / PART_DOCUMENTS))
+    part = F.pmod(F.xxhash64(*labelled.columns), F.lit(count)).cast("int")
+    rows = labelled.select(part.alias("part"), "text", "lang", F.col("toxic").cast("int").alias("toxic"))
+    rows = staged(rows.repartition(count, "part").sortWithinPartitions("part", F.xxhash64("text", "lang", "toxic")), "labelled-texts")
+    model, rounds = ToxicityModel.fresh(), ROUNDS if count > 1 else 1
+    for k in range(rounds):
+        # The more parts there are, the fewer times each needs to be gone through.
+        _train_copies(model, rows, max(2, epochs // count), seed=3 + k)
+    seen = _held_back_logits(model, rows).toArrow()
     release_memory()
+    y, n, logits = (np.array(seen[c].to_pylist(), float) for c in ("toxic", "n", "logit"))
+    held = ~np.isnan(logits)
+    if len(set(y[~held])) < 2 or len(set(y[held])) < 2:
+        return ToxicityModel.fresh()
+    _calibrate(model, logits[held], y[held], np.array(seen["lang"].to_pylist(), object)[held], n[held])
     return model
 
 
-def _trained(labelled: DataFrame, max_documents: int, epochs: int) -> ToxicityModel:
-    rows = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("text", "lang", "toxic")
-    sample = rows.orderBy(order).limit(max_documents).toArrow()
-    model = ToxicityModel.fresh()
-    y = np.clip(np.array(sample["toxic"].to_pylist(), float), 0, 1)
-    held = np.arange(len(y)) % 5 == 0
-    if len(set(y[~held])) < 2 or len(set(y[held])) < 2:
-        return model
-    langs = np.array(sample["lang"].to_pylist(), object)
-    # Small pieces and no second copy: the driver of a large job has little memory to spare.
-    parts = [word_rows(texts) for _, texts in text_blocks(sample.to_batches(), size=TRAINING_BLOCK)]
-    del sample
-    ids = np.concatenate([rows for rows, _ in parts], axis=1)
-    begins = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(begins) for _, begins in parts]))])
-    del parts
-    _fit(model, ids, begins, np.flatnonzero(~held), y[~held], epochs)
-    pieces = np.array_split(np.flatnonzero(held), 1 + held.sum() // 32)
-    logits = np.concatenate([model.logits(*_gathered(ids, begins, piece)) for piece in pieces])
-    _calibrate(model, logits.astype(float), y[held], langs[held])
-    return model
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each part of the labelled rows, its labels from 0 to 1, and which rows are kept back from training."""
+    for table, cuts in whole_groups(batches, "part"):
+        for a, b in zip(cuts, cuts[1:]):
+            part = table.slice(a, b - a)
+            yield part, np.clip(part["toxic"].to_numpy().astype(float), 0, 1), np.arange(b - a) % 5 == 0
+
+
+def _word_rows_in_pieces(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``word_rows`` of all texts of ``part``; small pieces take little memory beside the result."""
+    pieces = [word_rows(texts) for _, texts in text_blocks(part.to_batches(), size=TRAINING_BLOCK)]
+    return np.concatenate([rows for rows, _ in pieces], axis=1), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(begins) for _, begins in pieces]))])
+
+
+def _train_copies(model: ToxicityModel, rows: DataFrame, epochs: int, seed: int) -> None:
+    """Train one copy of ``model`` on each part of ``rows`` and give it the mean of the weights that the copies have changed."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    columns = [f"w{k}" for k in range(DIMS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = shared.value.weights()
+        for part, y, held in _parts(batches):
+            if held.all():
+                continue
+            copy = deepcopy(shared.value)
+            _fit(copy, *_word_rows_in_pieces(part), np.flatnonzero(~held), y[~held], epochs, seed)
+            after = copy.weights()
+            changed = np.flatnonzero((after != before).any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(changed), *(pa.array(after[changed, k]) for k in range(DIMS))], names=["place", *columns])
+
+    copies = rows.mapInArrow(run, ", ".join(["place long", *(f"{c} float" for c in columns)]))
+    means = copies.groupBy("place").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()
+    model.take_weights(means["place"].to_numpy(), np.stack([means[c].to_numpy() for c in columns], axis=1))
+
+
+def _held_back_logits(model: ToxicityModel, rows: DataFrame) -> DataFrame:
+    """How many rows have each label, language and logit to three decimals; rows trained on have no logit."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, y, held in _parts(batches):
+            logits = np.full(len(y), np.nan)
+            kept_back = part.filter(pa.array(held)).to_batches()
+            logits[held] = np.concatenate([shared.value.logits(*word_rows(texts)) for _, texts in text_blocks(kept_back, size=TRAINING_BLOCK)])
+            yield pa.RecordBatch.from_arrays([pa.array(y), part["lang"].combine_chunks(), pa.array(logits.round(3))], names=["toxic", "lang", "logit"])
+
+    return rows.mapInArrow(run, "toxic double, lang string, logit double").groupBy("toxic", "lang", "logit").agg(F.count("*").alias("n"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id") -> DataFrame:
@@ -230,13 +291,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """A uniform sample of at most ``max_documents`` labelled documents, as ``train_toxicity`` takes them.
-
-    The sample is drawn from the labels, so that only its own texts are moved.
-    """
-    chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_documents)
-    return docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents, as ``train_toxicity`` takes them."""
+    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    return docs.select("doc_id", "text", "lang").join(broadcast_if_small(known), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
