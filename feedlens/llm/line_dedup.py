@@ -8,9 +8,10 @@ and only lines that share one of their rarest words, have fitting lengths and
 enough words left after the shared one are compared in full.
 
 Most of a large family of variants already matches the earliest line with one of
-the same rare words, or one of a few lines drawn from them. That is tried first,
-and only lines without such a match are sought among all others, so the work
-hardly grows with the square of the family.
+the same rare words, or one of a few lines drawn from them. That is tried first.
+Lines without such a match are compared with growing shares of the family, and
+only those still open are sought among all others, so the work hardly grows with
+the square of the family.
 
 Everything runs as DataFrame operations. Words are compared by 64-bit hashes.
 Blank lines stay, null texts stay null, and documents without an id keep all
@@ -40,6 +41,8 @@ FAMILY_WORDS = 3
 FAMILY_RARITY = 12
 # In families beyond this size, so many lines are drawn to compare all others with.
 LARGE_FAMILY, DRAWN_LINES = 1000, 32
+# By so much grows the share of a large family that open lines are compared with.
+SHARE_GROWTH = 8
 
 
 @contextmanager
@@ -191,6 +194,7 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     met = large.join(broadcast_if_small(staged(drawn.distinct(), "drawn-lines")), "word").where((a.id != b.id) & _may_match(a, b, threshold))
     pairs = tried.select(a.id.alias("later"), b.id.alias("earlier")).union(met.select(F.greatest(a.id, b.id), F.least(a.id, b.id)))
     matched = _similar(pairs, docs, threshold)
+    matched = _matched_in_shares(ranked, matched, docs, threshold)
 
     # Both sides are the same entries, which are shuffled once.
     known = ranked.join(broadcast_if_small(matched.withColumn("known", F.lit(True))), ["doc", "line"], "left")
@@ -203,6 +207,30 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     return copies.union(matched).union(gone)
 
 
+def _matched_in_shares(ranked: DataFrame, matched: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """``matched`` and further lines of ``ranked`` with an earlier match in a large family.
+
+    A line with many matches meets one in a small share of its family already, so
+    each round makes few pairs per line. Words that are just common hold no
+    family of variants together: few of their lines have matched so far.
+    """
+    a, b = _Entry("a"), _Entry("b")
+    is_line = lambda entry: (entry.doc == F.col("doc")) & (entry.line == F.col("line"))
+    common = F.filter("lead", lambda word: F.shiftright(word, 56) >= int(3 * math.log2(LARGE_FAMILY)))
+    large = _Entry.named(_entries(ranked.withColumn("lead", common), F.size("lead"), F.lit(False)), "a")
+    found = large.join(broadcast_if_small(matched), is_line(a), "left").groupBy("word").agg(F.count("*").alias("n"), F.count("doc").alias("known"))
+    variants = staged(found.where((F.col("n") > LARGE_FAMILY) & (F.col("known") * SHARE_GROWTH >= F.col("n"))), "variant-words")
+    one_in = (variants.agg(F.max("n")).first()[0] or 0) // (SHARE_GROWTH * DRAWN_LINES)
+    family = large.join(F.broadcast(variants.select("word")), "word")
+    while one_in > 1:
+        still_open = family.join(broadcast_if_small(matched), is_line(a), "left_anti")
+        share = family.where(F.pmod(F.xxhash64(a.doc, a.line), F.lit(one_in)) == 0).withColumnsRenamed({f"a_{c}": f"b_{c}" for c in _Entry.columns})
+        met = still_open.join(share, "word").where(_may_match(a, b, threshold) & (a.id > b.id))
+        matched = matched.union(_similar(met.select(a.id.alias("later"), b.id.alias("earlier")), docs, threshold))
+        one_in //= SHARE_GROWTH
+    return matched
+
+
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with matched lines taken out of ``text``; all other columns stay as they are."""
     gone = _by_document(repeated_lines(docs, threshold, id_column)).withColumnsRenamed({"doc": "_doc", "at": "_gone"})
