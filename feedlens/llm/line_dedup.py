@@ -146,7 +146,8 @@ def _may_match(a: _Entry, b: _Entry, threshold: float) -> Column:
     apart = F.when(F.least(a.size, b.size) >= LONG_LINE, F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))).otherwise(F.bit_count(every))
     fits = F.least(a.size, b.size) >= threshold * F.greatest(a.size, b.size) - 1e-9
     enough = rest >= threshold / (1 + threshold) * (a.size + b.size) - 1e-9
-    return fits & enough & (apart <= (1 - threshold) / (1 + threshold) * (a.size + b.size) + 1e-9)
+    # The bits rule out most pairs, so they come first.
+    return (apart <= (1 - threshold) / (1 + threshold) * (a.size + b.size) + 1e-9) & fits & enough
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -186,12 +187,12 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     earliest = family.groupBy("word").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1")
     earliest = staged(earliest, "family-heads")
     heads = earliest.select("word", *[F.col(f"first.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
-    tried = family.join(heads, "word").where((a.id > b.id) & _may_match(a, b, threshold))
+    tried = family.join(heads, "word").where(_may_match(a, b, threshold) & (a.id > b.id))
 
     large = family.join(broadcast_if_small(earliest.where(F.col("n") > LARGE_FAMILY).select("word")), "word")
     drawn = large.groupBy("word").agg(F.array(*[F.min(F.struct(F.xxhash64("a_doc", "a_at", F.lit(k)).alias("draw"), first.alias("line"))) for k in range(DRAWN_LINES)]).alias("drawn"))
     drawn = drawn.select("word", F.explode("drawn.line").alias("line")).select("word", *[F.col(f"line.a_{c}").alias(f"b_{c}") for c in _Entry.columns])
-    met = large.join(broadcast_if_small(staged(drawn.distinct(), "drawn-lines")), "word").where((a.id != b.id) & _may_match(a, b, threshold))
+    met = large.join(broadcast_if_small(staged(drawn.distinct(), "drawn-lines")), "word").where(_may_match(a, b, threshold) & (a.id != b.id))
     pairs = tried.select(a.id.alias("later"), b.id.alias("earlier")).union(met.select(F.greatest(a.id, b.id), F.least(a.id, b.id)))
     matched = _similar(pairs, docs, threshold)
     matched = _matched_in_shares(ranked, matched, docs, threshold)
@@ -200,9 +201,9 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
     known = ranked.join(broadcast_if_small(matched.withColumn("known", F.lit(True))), ["doc", "line"], "left")
     entries = _entries(known, F.size("lead"), F.col("known").isNotNull())
     # The shorter line of a pair shares more of its words, so fewer of them need to be looked up.
-    shorter = (F.struct(a.size, a.doc, a.line) < F.struct(b.size, b.doc, b.line)) & (a.place < _leading(a.size, 2 * threshold / (1 + threshold)))
+    shorter = ((a.size < b.size) | ((a.size == b.size) & (a.id < b.id))) & (a.place < _leading(a.size, 2 * threshold / (1 + threshold)))
     open_pair = ~F.when(a.id > b.id, a.known).otherwise(b.known)
-    rest = _Entry.named(entries, "a").join(_Entry.named(entries, "b"), "word").where(shorter & open_pair & _may_match(a, b, threshold))
+    rest = _Entry.named(entries, "a").join(_Entry.named(entries, "b"), "word").where(_may_match(a, b, threshold) & shorter & open_pair)
     gone = _similar(rest.select(F.greatest(a.id, b.id).alias("later"), F.least(a.id, b.id).alias("earlier")), docs, threshold)
     return copies.union(matched).union(gone)
 
