@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.staging import staged
-from feedlens.llm.textbytes import Texts, release_memory, text_blocks, texts_of, words_of
+from feedlens.llm.textbytes import Texts, release_memory, runs_of, text_blocks, texts_of
 from feedlens.sources.tables import read_table
 
 LEAST = 20
@@ -100,12 +100,14 @@ def findings(texts: Texts) -> Iterator[tuple[int, int, int, bytes, bytes, bytes]
     They come in order. A string within a named value follows that value; one
     that holds both name and value is left out in favour of the value.
     """
-    words = words_of(texts, OUTSIDE)
+    starts, ends = runs_of(texts, OUTSIDE)
+    long = ends - starts >= LEAST
+    starts, ends = starts[long], ends[long]
     named = np.array(sorted(named_values(texts)), np.int64).reshape(-1, 2)
     # The first named value that begins behind the start of each string.
-    inner = np.append(named[:, 0], np.iinfo(np.int64).max)[np.searchsorted(named[:, 0], words.starts, "right")]
-    long = (words.ends - words.starts >= LEAST) & (inner >= words.ends)
-    spans = {*zip(words.starts[long].tolist(), words.ends[long].tolist()), *map(tuple, named.tolist())}
+    inner = np.append(named[:, 0], np.iinfo(np.int64).max)[np.searchsorted(named[:, 0], starts, "right")]
+    whole = inner >= ends
+    spans = {*zip(starts[whole].tolist(), ends[whole].tolist()), *map(tuple, named.tolist())}
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         text = int(np.searchsorted(texts.offsets, start, "right")) - 1
         low, high = int(texts.offsets[text]), int(texts.offsets[text + 1])
@@ -166,7 +168,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array([w.decode() for w in seen], pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
         for _, texts in text_blocks(batches):
             data, offsets = texts.data.tobytes().lower(), texts.offsets.tolist()
             for start, end in zip(offsets, offsets[1:]):

@@ -93,6 +93,7 @@ def texts_of(column: pa.Array) -> Texts:
 
 def release_memory() -> None:
     """Give freed memory back to the system; Spark keeps idle Python workers, with all they once took."""
+    _powers.update(up=np.ones(1, np.uint64), down=np.ones(1, np.uint64))
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -114,6 +115,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
     release_memory()
 
 
+def runs_of(texts: Texts, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal run of non-separator bytes begins and ends; runs never reach into the next text."""
+    inside = np.zeros(len(texts.data) + 2, bool)
+    inside[1:-1] = ~separators[texts.data]
+    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    cuts = texts.offsets[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(texts.data))]
+    begins[cuts] = inside[1:-1][cuts]
+    ends[cuts - 1] = inside[1:-1][cuts - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 def words_of(texts: Texts, separators: np.ndarray = SPACES, fold: np.ndarray | None = None, stems: tuple[int, ...] = ()) -> Words:
     """Split texts into maximal runs of non-separator bytes.
 
@@ -121,14 +134,7 @@ def words_of(texts: Texts, separators: np.ndarray = SPACES, fold: np.ndarray | N
     hashes of the first so many bytes of each word, the whole word if shorter.
     """
     data = texts.data if fold is None else fold[texts.data]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~separators[data]
-    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-    cuts = texts.offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    begins[cuts] = inside[1:-1][cuts]
-    ends[cuts - 1] = inside[1:-1][cuts - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    first, last = runs_of(Texts(data, texts.offsets), separators)
     sums, down = byte_sums(data)
     upto = lambda end: mix((sums[end] - sums[first]) * down[first])
     return Words(first, last, np.searchsorted(texts.offsets, first, "right") - 1, upto(last), [upto(np.minimum(last, first + n)) for n in stems])
