@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm.staging import staged
-from feedlens.llm.textbytes import release_memory
+from feedlens.llm.textbytes import release_memory, text_blocks
 from feedlens.sources.tables import read_table
 
 CAPACITY = 2048
@@ -46,29 +46,25 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # White space of this length makes the fast encoder run out of stack.
 LONGEST_BLANK = 100_000
 END_TEXT = "<|endoftext|>"
-_encoders: dict[int, Callable[[str], list[int]]] = {}
 
 
 def encoder(ranks: bytes, vocabulary: str) -> Callable[[str], list[int]]:
-    """Encode text with a byte-pair vocabulary, given as the lines of a rank file and as a tokenizer's JSON; built once per process.
+    """Encode text with a byte-pair vocabulary, given as the lines of a rank file and as a tokenizer's JSON.
 
     Both forms give the same ids and the first is much faster, but only the
     second takes ``END_TEXT`` for one token and endures very long blanks.
     """
-    key = zlib.crc32(ranks)
-    if key not in _encoders:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        exact = functools.cache(lambda: Tokenizer.from_str(vocabulary))
-        blank = re.compile(rf"\s{{{LONGEST_BLANK}}}")
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    exact = functools.cache(lambda: Tokenizer.from_str(vocabulary))
+    blank = re.compile(rf"\s{{{LONGEST_BLANK}}}")
 
-        def encode(text: str) -> list[int]:
-            if END_TEXT in text or (len(text) > LONGEST_BLANK and blank.search(text)):
-                return exact().encode(text, add_special_tokens=False).ids
-            return fast(text)
+    def encode(text: str) -> list[int]:
+        if END_TEXT in text or (len(text) > LONGEST_BLANK and blank.search(text)):
+            return exact().encode(text, add_special_tokens=False).ids
+        return fast(text)
 
-        _encoders[key] = encode
-    return _encoders[key]
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, vocabulary: str, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
@@ -76,7 +72,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, vocabulary: str, capacity: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks, vocabulary)
-        for batch in batches:
+        for batch, _ in text_blocks(batches):
             rows, found, flat = [], [], array("i")
             for row, text in enumerate(batch.column(1)):
                 ids = array("i", encode(text.as_py() or ""))
@@ -89,6 +85,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, vocabulary: str, capacity: int =
             piece, start, length = np.array(found, np.int64).reshape(-1, 3).T
             tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(np.frombuffer(flat, np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), tokens], names=["id", "piece", "start", "length", "ids"])
+        del encode  # it grows with use, and idle workers would keep it
         release_memory()
 
     rows = docs.select(F.col(id_column).alias("id"), "text")
