@@ -41,8 +41,9 @@ FAMILY_WORDS = 3
 FAMILY_RARITY = 12
 # In families beyond this size, so many lines are drawn to compare all others with.
 LARGE_FAMILY, DRAWN_LINES = 1000, 32
-# By so much grows the share of a large family that open lines are compared with.
-SHARE_GROWTH = 8
+# Open lines of families beyond this size are compared with shares of them: at last with one line
+# in LAST_SHARE, before that with shares that are each SHARE_GROWTH times smaller than the next.
+SHARED_FAMILY, LAST_SHARE, SHARE_GROWTH = 8, 4, 8
 
 
 @contextmanager
@@ -209,26 +210,31 @@ def _repeated_lines(docs: DataFrame, threshold: float, id_column: str) -> DataFr
 
 
 def _matched_in_shares(ranked: DataFrame, matched: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """``matched`` and further lines of ``ranked`` with an earlier match in a large family.
+    """``matched`` and further lines of ``ranked`` with an earlier match in a family of variants.
 
     A line with many matches meets one in a small share of its family already, so
-    each round makes few pairs per line. Words that are just common hold no
-    family of variants together: few of their lines have matched so far.
+    each round makes few pairs per line, however large the family is. Words that
+    are just common hold no family of variants together: few of their lines have
+    matched so far.
     """
     a, b = _Entry("a"), _Entry("b")
     is_line = lambda entry: (entry.doc == F.col("doc")) & (entry.line == F.col("line"))
-    common = F.filter("lead", lambda word: F.shiftright(word, 56) >= int(3 * math.log2(LARGE_FAMILY)))
-    large = _Entry.named(_entries(ranked.withColumn("lead", common), F.size("lead"), F.lit(False)), "a")
-    found = large.join(broadcast_if_small(matched), is_line(a), "left").groupBy("word").agg(F.count("*").alias("n"), F.count("doc").alias("known"))
-    variants = staged(found.where((F.col("n") > LARGE_FAMILY) & (F.col("known") * SHARE_GROWTH >= F.col("n"))), "variant-words")
-    one_in = (variants.agg(F.max("n")).first()[0] or 0) // (SHARE_GROWTH * DRAWN_LINES)
-    family = large.join(F.broadcast(variants.select("word")), "word")
-    while one_in > 1:
+    common = F.filter("lead", lambda word: F.shiftright(word, 56) >= int(3 * math.log2(SHARED_FAMILY)))
+    shared = _Entry.named(_entries(ranked.withColumn("lead", common), F.size("lead"), F.lit(False)), "a")
+    found = shared.join(broadcast_if_small(matched), is_line(a), "left").groupBy("word").agg(F.count("*").alias("n"), F.count("doc").alias("known"))
+    variants = staged(found.where((F.col("n") > SHARED_FAMILY) & (F.col("known") * SHARE_GROWTH >= F.col("n"))), "variant-words")
+    largest = variants.agg(F.max("n")).first()[0]
+    if largest is None:
+        return matched
+    shares = [LAST_SHARE]
+    while shares[-1] * SHARE_GROWTH * SHARED_FAMILY <= largest:
+        shares.append(shares[-1] * SHARE_GROWTH)
+    family = staged(shared.join(broadcast_if_small(variants.select("word")), "word", "left_semi"), "variant-lines")
+    for one_in in reversed(shares):
         still_open = family.join(broadcast_if_small(matched), is_line(a), "left_anti")
         share = family.where(F.pmod(F.xxhash64(a.doc, a.line), F.lit(one_in)) == 0).withColumnsRenamed({f"a_{c}": f"b_{c}" for c in _Entry.columns})
         met = still_open.join(share, "word").where(_may_match(a, b, threshold) & (a.id > b.id))
         matched = matched.union(_similar(met.select(a.id.alias("later"), b.id.alias("earlier")), docs, threshold))
-        one_in //= SHARE_GROWTH
     return matched
 
 
